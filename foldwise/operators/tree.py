@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.session import cut_lineage, persist
+from foldwise.session import cut_lineage
 
 BROADCAST_ROWS = 200_000
 NODE_COLUMNS = [
@@ -185,48 +185,41 @@ def grow(prof: DataFrame, params: TreeParams, classes: Sequence[int] | None = No
 
     Columns: tree_id, path, depth, is_leaf, feature, threshold, gain, n_rows, impurity,
     label, n_classes.  Leaves have NULL feature and threshold.
+
+    Each level's active rows, node statistics and splits are checkpointed into the
+    shared checkpoint folder: every level refers to the active rows several times, so
+    cutting lineage keeps each level's plan small and makes a lost executor cheap.
     """
     if classes is None:
         classes = sorted(r[0] for r in prof.select("label").distinct().collect())
     classes = [int(c) for c in classes]
-    # Every level refers to the active rows several times; cutting their lineage keeps
-    # each level's plan constant in size (and makes lost executors cheap to recover).
     active = cut_lineage(prof.withColumn("path", F.lit("")))
     levels = []
     depth = 0
     while True:
-        node = persist(_node_stats(active, classes, params, depth))
+        node = cut_lineage(_node_stats(active, classes, params, depth))
         n_open = node.where("open").count()
-        if n_open:
-            best = persist(_best_splits(active, node, classes, params))
-            n_split = best.count()
-        else:
-            best, n_split = None, 0
+        best = cut_lineage(_best_splits(active, node, classes, params)) if n_open else None
+        n_split = best.count() if best is not None else 0
         if best is not None:
             level = node.join(best, ["tree_id", "path"], "left")
         else:
-            level = node.withColumn("feature", F.lit(None).cast("int")).withColumn("threshold", F.lit(None).cast("double")).withColumn(
-                "gain", F.lit(None).cast("double")
+            level = node.withColumns(
+                {"feature": F.lit(None).cast("int"), "threshold": F.lit(None).cast("double"), "gain": F.lit(None).cast("double")}
             )
-        level = level.withColumn("is_leaf", F.col("feature").isNull()).select(*NODE_COLUMNS)
-        levels.append(persist(level))
+        levels.append(level.withColumn("is_leaf", F.col("feature").isNull()).select(*NODE_COLUMNS))
         if not n_split:
             break
         xf = F.element_at(F.col("x"), F.col("feature") + 1)
         moved = active.join(_maybe_broadcast(best.select("tree_id", "path", "feature", "threshold"), n_split), ["tree_id", "path"]).select(
             "tree_id", "x", "label", "w", "min_id", F.concat(F.col("path"), F.when(xf <= F.col("threshold"), F.lit("L")).otherwise(F.lit("R"))).alias("path")
         )
-        if params.checkpoint_every and (depth + 1) % params.checkpoint_every == 0:
-            moved = cut_lineage(moved)
-        else:
-            moved = persist(moved)
-            moved.count()
-        active = moved
+        active = cut_lineage(moved)
         depth += 1
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
-    return persist(out)
+    return cut_lineage(out)
 
 
 # ---------------------------------------------------------------- cuts of a grown tree
@@ -298,32 +291,42 @@ def route(rows: DataFrame, nodes: DataFrame, max_levels: int | None = None, trai
 
     Adds ``leaf_path`` and ``prediction`` (the leaf label).  With ``trail`` it also adds
     ``trail_n`` and ``trail_label``: node sizes and labels from the root to the leaf.
+    One broadcast join per level (the node table is small); each level's rows are
+    checkpointed so the plan never grows with depth.
     """
     stats = nodes.agg(F.max("depth"), F.count(F.lit(1))).first()
     depth_max = max_levels if max_levels is not None else stats[0]
     small = stats[1] <= BROADCAST_ROWS
     cols = rows.columns
+    extra = ["trail_n", "trail_label"] if trail else []
     cur = rows.withColumn("path", F.lit(""))
     if trail:
         cur = cur.withColumn("trail_n", F.array().cast("array<bigint>")).withColumn("trail_label", F.array().cast("array<int>"))
     done = []
     for d in range((depth_max or 0) + 1):
-        lv = nodes.where(F.col("depth") == d).select("tree_id", "path", "is_leaf", "feature", "threshold", F.col("label").alias("_lab"), F.col("n_rows").alias("_n"))
+        lv = nodes.where(F.col("depth") == d).select(
+            "tree_id", "path", "is_leaf", "feature", "threshold", F.col("label").alias("_node_label"), F.col("n_rows").alias("_node_n")
+        )
         j = cur.join(F.broadcast(lv) if small else lv, ["tree_id", "path"])
         if trail:
-            j = j.withColumn("trail_n", F.concat("trail_n", F.array("_n"))).withColumn("trail_label", F.concat("trail_label", F.array("_lab")))
-        extra = ["trail_n", "trail_label"] if trail else []
-        fin = j.where("is_leaf").select(*cols, F.col("path").alias("leaf_path"), F.col("_lab").alias("prediction"), *extra)
-        done.append(fin)
+            j = j.withColumn("trail_n", F.concat("trail_n", F.array("_node_n"))).withColumn("trail_label", F.concat("trail_label", F.array("_node_label")))
         xf = F.element_at(F.col("x"), F.col("feature") + 1)
-        cur = persist(
-            j.where(~F.col("is_leaf")).select(
-                *cols, F.concat("path", F.when(xf <= F.col("threshold"), F.lit("L")).otherwise(F.lit("R"))).alias("path"), *extra
-            )
+        step = j.select(
+            *cols,
+            *extra,
+            "is_leaf",
+            F.col("path").alias("leaf_path"),
+            F.col("_node_label").alias("prediction"),
+            F.when(F.col("is_leaf"), F.col("path")).otherwise(F.concat("path", F.when(xf <= F.col("threshold"), F.lit("L")).otherwise(F.lit("R")))).alias("path"),
         )
+        step = cut_lineage(step)
+        done.append(step.where("is_leaf").select(*cols, "leaf_path", "prediction", *extra))
+        if d == depth_max:
+            break
+        cur = step.where(~F.col("is_leaf")).select(*cols, "path", *extra)
     out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
+    for part in done[1:]:
+        out = out.unionByName(part)
     return out
 
 

@@ -7,7 +7,7 @@ distinct exams' codes, not on the number of exams.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.operators import metrics as M
@@ -187,8 +187,8 @@ def _predict_rows(rows: DataFrame, nodes: DataFrame, trees) -> DataFrame:
     x = F.array(*[F.col(c).cast("double") for c in LENS_FEATURES])
     rows = rows.withColumn("x", x)
     distinct_x = rows.select("x").distinct()
-    tree_ids = rows.sparkSession.createDataFrame([(t,) for t in trees], "tree_id string")
-    routed = TR.route(distinct_x.join(F.broadcast(tree_ids), how="cross"), nodes)
+    per_tree = F.explode(F.array(*[F.lit(t) for t in trees])).alias("tree_id")
+    routed = TR.route(distinct_x.select("x", per_tree), nodes)
     return rows.join(F.broadcast(routed.select("tree_id", "x", "prediction")), "x")
 
 
@@ -249,16 +249,16 @@ def _loo_variants(coded: DataFrame):
     rows = coded.select("exam_id", F.array(*[F.col(c).cast("double") for c in LENS_FEATURES]).alias("x"), "label")
     prof = rows.groupBy("x", "label").agg(F.count(F.lit(1)).alias("w"), F.min("exam_id").alias("m1"))
     second = rows.join(prof, ["x", "label"]).where(F.col("exam_id") != F.col("m1")).groupBy("x", "label").agg(F.min("exam_id").alias("m2"))
-    prof = persist(prof.join(second, ["x", "label"], "left").withColumn("pid", F.dense_rank().over(__import__("pyspark").sql.Window.orderBy("x", "label"))))
+    prof = persist(prof.join(second, ["x", "label"], "left").withColumn("pid", F.dense_rank().over(Window.orderBy("x", "label"))))
     exam_variant = rows.join(F.broadcast(prof.select("x", "label", "m1", "pid")), ["x", "label"]).select(
         "exam_id", "x", "label", F.concat_ws(":", F.col("pid").cast("string"), F.when(F.col("exam_id") == F.col("m1"), F.lit("first")).otherwise(F.lit("other"))).alias("tree_id")
     )
-    variants = exam_variant.select("tree_id").distinct().withColumn("vpid", F.split("tree_id", ":")[0].cast("int")).withColumn(
-        "kind", F.split("tree_id", ":")[1]
-    )
-    # Each leave-one-out tree needs every other profile: the pairing is (profiles x variants),
-    # both bounded by the number of distinct coded profiles, not by the number of exams.
-    pairs = prof.join(F.broadcast(variants), how="cross")
+    # Each leave-one-out tree trains on every other profile, so the training table is
+    # (profiles x variants); both are bounded by the number of distinct coded profiles
+    # (at most twice the product of the category counts), never by the number of exams.
+    variant_ids = [r[0] for r in exam_variant.select("tree_id").distinct().collect()]
+    pairs = prof.select("*", F.explode(F.array(*[F.lit(v) for v in variant_ids])).alias("tree_id"))
+    pairs = pairs.withColumn("vpid", F.split("tree_id", ":")[0].cast("int")).withColumn("kind", F.split("tree_id", ":")[1])
     own = F.col("pid") == F.col("vpid")
     train = pairs.select(
         "tree_id",
@@ -288,8 +288,8 @@ def lens_tree_leave_one_out(spark, tables_dir):
 def lens_leave_one_out_model_scores(spark, tables_dir):
     """Accuracy of every leave-one-out tree over all coded exams (its own training rows included)."""
     _coded, exam_variant, prof, nodes = _loo_trees(spark, tables_dir)
-    trees = exam_variant.select("tree_id").distinct()
-    grid = prof.select("x", "label", "w").join(F.broadcast(trees), how="cross")
+    trees = [r[0] for r in exam_variant.select("tree_id").distinct().collect()]
+    grid = prof.select("x", "label", "w", F.explode(F.array(*[F.lit(t) for t in trees])).alias("tree_id"))
     routed = TR.route(grid, nodes)
     per_tree = routed.groupBy("tree_id").agg(
         F.sum("w").cast("bigint").alias("n_rows"),

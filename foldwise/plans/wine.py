@@ -393,3 +393,47 @@ def wine_prepare_train_test(spark, tables_dir):
     return tr.select(F.lit("train").alias("role"), F.col("sample_id").alias("row_id"), "label", *keep).unionByName(
         te.select(F.lit("test").alias("role"), F.col("holdout_id").alias("row_id"), "label", *keep)
     )
+
+
+# ---------------------------------------------------------------- splits
+
+
+def blocked_wine(spark: SparkSession, tables_dir: str, k: int = 6, seed: int = 42) -> tuple[DataFrame, list]:
+    """The prepared table with a ``block`` column (k hash blocks), persisted, and its feature names."""
+    from foldwise.operators.split import kfold_blocks
+
+    prep = prepare_wine(spark, tables_dir)
+    return persist(kfold_blocks(prep.table, "sample_id", k, seed)), prep.features
+
+
+def kfold_blocks(spark, tables_dir):
+    blocked, _ = blocked_wine(spark, tables_dir)
+    return blocked.select("sample_id", "block")
+
+
+def outer_splits(spark, tables_dir):
+    from foldwise.operators.split import tag_outer
+
+    blocked, _ = blocked_wine(spark, tables_dir)
+    return tag_outer(blocked.select("sample_id", "block")).select("outer_fold", "sample_id", "block", "role")
+
+
+def nested_splits(spark, tables_dir):
+    from foldwise.operators.split import tag_nested
+
+    blocked, _ = blocked_wine(spark, tables_dir)
+    return tag_nested(blocked.select("sample_id", "block")).select("outer_fold", "inner_fold", "sample_id", "block", "role")
+
+
+def union_blocks(spark, tables_dir, blocks=(0, 2, 5)):
+    from foldwise.operators.split import union_blocks as pick
+
+    blocked, feats = blocked_wine(spark, tables_dir)
+    return pick(blocked, blocks).select("sample_id", "block", "label", *feats)
+
+
+def stratified_split(spark, tables_dir):
+    from foldwise.operators.split import stratified_split as split
+
+    cleaned = cleaned_wine(spark, tables_dir)[1]
+    return split(cleaned.select("sample_id", "label"), "sample_id", "label", 0.15, 42).select("sample_id", "label", "role")
