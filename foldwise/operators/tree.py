@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.session import cut_lineage
+from foldwise.session import cut_lineage, persist
 
 BROADCAST_ROWS = 200_000
 NODE_COLUMNS = [
@@ -68,18 +68,26 @@ def profiles(
     label: str,
     id_col: str,
     weight: Column | None = None,
+    min_leaf: Column | str | None = None,
 ) -> DataFrame:
-    """Collapse rows into weighted profiles (tree_id, x, label, w, min_id)."""
+    """Collapse rows into weighted profiles (tree_id, x, label, w, min_id).
+
+    ``min_leaf`` (optional, constant within a tree) gives each tree its own minimum
+    leaf size, so trees of a leaf-size grid grow together; it overrides the parameter.
+    """
     tree = F.col(tree_col) if isinstance(tree_col, str) else tree_col
     w = weight if weight is not None else F.lit(1)
+    leaf = [] if min_leaf is None else [(F.col(min_leaf) if isinstance(min_leaf, str) else min_leaf).cast("int").alias("min_leaf")]
     rows = df.select(
         tree.alias("tree_id"),
         F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
         F.col(label).cast("int").alias("label"),
         w.cast("bigint").alias("w"),
         F.col(id_col).cast("bigint").alias("min_id"),
+        *leaf,
     )
-    return rows.groupBy("tree_id", "x", "label").agg(F.sum("w").alias("w"), F.min("min_id").alias("min_id"))
+    keys = ["tree_id", "x", "label"] + (["min_leaf"] if leaf else [])
+    return rows.groupBy(*keys).agg(F.sum("w").alias("w"), F.min("min_id").alias("min_id"))
 
 
 def _impurity(counts: list[Column], n: Column, criterion: str) -> Column:
@@ -96,12 +104,14 @@ def _impurity(counts: list[Column], n: Column, criterion: str) -> Column:
 
 
 def _node_stats(active: DataFrame, classes: list[int], params: TreeParams, depth: int) -> DataFrame:
-    cls = active.groupBy("tree_id", "path", "label").agg(F.sum("w").alias("cnt"), F.min("min_id").alias("mid"))
+    per_tree = "min_leaf" in active.columns
+    tree_keys = ["tree_id", "path"] + (["min_leaf"] if per_tree else [])
+    cls = active.groupBy(*tree_keys, "label").agg(F.sum("w").alias("cnt"), F.min("min_id").alias("mid"))
     if params.majority_tie == "label":
         key = F.struct((-F.col("cnt")).alias("a"), F.col("label").alias("b"), F.col("label").alias("lab"))
     else:
         key = F.struct((-F.col("cnt")).alias("a"), F.col("mid").alias("b"), F.col("label").alias("lab"))
-    node = cls.groupBy("tree_id", "path").agg(
+    node = cls.groupBy(*tree_keys).agg(
         F.sum("cnt").alias("n_rows"),
         F.count(F.lit(1)).alias("n_classes"),
         F.min(key).alias("_maj"),
@@ -110,7 +120,8 @@ def _node_stats(active: DataFrame, classes: list[int], params: TreeParams, depth
     n = F.col("n_rows").cast("double")
     node = node.withColumn("impurity", _impurity([F.col(f"t{i}").cast("double") for i in range(len(classes))], n, params.criterion))
     node = node.withColumn("label", F.col("_maj.lab")).drop("_maj").withColumn("depth", F.lit(depth))
-    open_ = (F.col("n_classes") > 1) & (F.col("n_rows") >= F.lit(max(params.min_split, 2 * params.min_leaf)))
+    leaf = F.col("min_leaf") if per_tree else F.lit(params.min_leaf)
+    open_ = (F.col("n_classes") > 1) & (F.col("n_rows") >= F.greatest(F.lit(params.min_split), 2 * leaf))
     if params.max_depth is not None:
         open_ = open_ & F.lit(depth < params.max_depth)
     return node.withColumn("open", open_)
@@ -119,7 +130,8 @@ def _node_stats(active: DataFrame, classes: list[int], params: TreeParams, depth
 def candidates(active: DataFrame, node: DataFrame, classes: list[int], params: TreeParams, only_legal: bool = True) -> DataFrame:
     """Every candidate split of the open nodes: (tree_id, path, feature, threshold, n_left, n_right, gain)."""
     k = len(classes)
-    open_nodes = node.where("open").select("tree_id", "path", "n_rows", "impurity", *[f"t{i}" for i in range(k)])
+    per_tree = "min_leaf" in node.columns
+    open_nodes = node.where("open").select("tree_id", "path", "n_rows", "impurity", *[f"t{i}" for i in range(k)], *(["min_leaf"] if per_tree else []))
     rows = active.join(open_nodes.select("tree_id", "path"), ["tree_id", "path"], "left_semi")
     cells = rows.select("tree_id", "path", F.posexplode("x").alias("feature", "v"), "label", "w")
     hist = cells.groupBy("tree_id", "path", "feature", "v").agg(
@@ -149,7 +161,8 @@ def candidates(active: DataFrame, node: DataFrame, classes: list[int], params: T
         thr = F.col("v")
         legal = F.lit(True)
     if only_legal:
-        legal = legal & (n_l >= F.lit(params.min_leaf)) & (n_r >= F.lit(params.min_leaf)) & (n_l > 0) & (n_r > 0)
+        leaf = F.col("min_leaf") if per_tree else F.lit(params.min_leaf)
+        legal = legal & (n_l >= leaf) & (n_r >= leaf) & (n_l > 0) & (n_r > 0)
         cand = cand.where(legal)
     gain = F.when(n_r > 0, gain).otherwise(F.col("impurity") - _impurity(left, n_l, params.criterion))
     return cand.select(
@@ -186,40 +199,41 @@ def grow(prof: DataFrame, params: TreeParams, classes: Sequence[int] | None = No
     Columns: tree_id, path, depth, is_leaf, feature, threshold, gain, n_rows, impurity,
     label, n_classes.  Leaves have NULL feature and threshold.
 
-    Each level's active rows, node statistics and splits are checkpointed into the
-    shared checkpoint folder: every level refers to the active rows several times, so
-    cutting lineage keeps each level's plan small and makes a lost executor cheap.
+    Each level's active rows are checkpointed into the shared checkpoint folder, so a
+    level's plan never grows with depth and a lost executor recomputes at most one
+    level.  Node statistics and splits (one row per node) are only persisted: they are
+    rebuilt from the checkpointed rows if lost.
     """
     if classes is None:
         classes = sorted(r[0] for r in prof.select("label").distinct().collect())
     classes = [int(c) for c in classes]
+    carry = ["min_leaf"] if "min_leaf" in prof.columns else []
     active = cut_lineage(prof.withColumn("path", F.lit("")))
-    levels = []
+    levels, held = [], []
     depth = 0
     while True:
-        node = cut_lineage(_node_stats(active, classes, params, depth))
-        n_open = node.where("open").count()
-        best = cut_lineage(_best_splits(active, node, classes, params)) if n_open else None
-        n_split = best.count() if best is not None else 0
-        if best is not None:
-            level = node.join(best, ["tree_id", "path"], "left")
-        else:
-            level = node.withColumns(
-                {"feature": F.lit(None).cast("int"), "threshold": F.lit(None).cast("double"), "gain": F.lit(None).cast("double")}
-            )
+        node = persist(_node_stats(active, classes, params, depth))
+        # No open node gives no candidate, so an empty split table ends the growth.
+        best = persist(_best_splits(active, node, classes, params))
+        held += [node, best]
+        n_split = best.count()
+        level = node.join(best, ["tree_id", "path"], "left")
         levels.append(level.withColumn("is_leaf", F.col("feature").isNull()).select(*NODE_COLUMNS))
         if not n_split:
             break
         xf = F.element_at(F.col("x"), F.col("feature") + 1)
         moved = active.join(_maybe_broadcast(best.select("tree_id", "path", "feature", "threshold"), n_split), ["tree_id", "path"]).select(
-            "tree_id", "x", "label", "w", "min_id", F.concat(F.col("path"), F.when(xf <= F.col("threshold"), F.lit("L")).otherwise(F.lit("R"))).alias("path")
+            "tree_id", "x", "label", "w", "min_id", *carry, F.concat(F.col("path"), F.when(xf <= F.col("threshold"), F.lit("L")).otherwise(F.lit("R"))).alias("path")
         )
         active = cut_lineage(moved)
         depth += 1
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
-    return cut_lineage(out)
+    out = cut_lineage(out)
+    for df in held:
+        df.unpersist()
+    return out
 
 
 # ---------------------------------------------------------------- cuts of a grown tree

@@ -132,3 +132,21 @@ def test_depth_and_min_split_cuts_equal_direct_growth(spark):
     direct = _grow(spark, X, y, ids, TR.TreeParams(**gini, max_depth=2, min_split=20))
     cut = TR.cut(full, max_depth=2, min_split=20)
     assert _as_dict(cut) == _as_dict(direct)
+
+
+def test_per_tree_leaf_sizes_match_brute_force(spark):
+    """Trees of a leaf-size grid grown together equal each tree grown alone."""
+    rng = np.random.default_rng(7)
+    X = rng.integers(0, 5, size=(80, 3)).astype(float)
+    y = ((X[:, 1] + rng.integers(0, 2, 80)) % 3).astype(int)
+    ids = rng.permutation(1000)[:80]
+    rows = [(int(i), *[float(v) for v in x], int(l)) for i, x, l in zip(ids, X, y)]
+    cols = ["f0", "f1", "f2"]
+    df = spark.createDataFrame(rows, "id long, f0 double, f1 double, f2 double, label int")
+    leaves = [1, 2, 4]
+    grid = df.select("*", F.explode(F.array(*[F.lit(v) for v in leaves])).alias("leaf"))
+    prof = TR.profiles(grid, F.concat(F.lit("leaf="), F.col("leaf").cast("string")), cols, "label", "id", min_leaf="leaf")
+    nodes = TR.grow(prof, TR.TreeParams(max_depth=4), [0, 1, 2])
+    for leaf in leaves:
+        got = _as_dict(nodes.where(F.col("tree_id") == f"leaf={leaf}"))
+        assert got == brute_tree(X, y, ids, 4, leaf)
