@@ -180,15 +180,10 @@ class CartFamily(Family):
         per_leaf = F.explode(F.array(*[F.lit(x) for x in leaves])).alias("min_leaf")
         train = blocked.join(F.broadcast(_plan(spark, specs, "train")), "block").select("*", per_leaf)
         tree_id = F.concat_ws(":", F.col("fold_id").cast("string"), F.col("min_leaf").cast("string"))
-        nodes = []
-        for leaf in leaves:
-            params = TR.TreeParams(criterion="gini", candidates="midpoint", max_depth=depth, min_leaf=leaf, min_split=splits, majority_tie="label")
-            prof = TR.profiles(train.where(F.col("min_leaf") == leaf), tree_id, features, "label", "sample_id")
-            nodes.append(TR.grow(prof, params, [0, 1]))
-        all_nodes = nodes[0]
-        for n in nodes[1:]:
-            all_nodes = all_nodes.unionByName(n)
-        all_nodes = persist(all_nodes)
+        # Every (fold, leaf size) tree grows in the same jobs, each with its own leaf size.
+        params = TR.TreeParams(criterion="gini", candidates="midpoint", max_depth=depth, min_split=splits, majority_tie="label")
+        prof = TR.profiles(train, tree_id, features, "label", "sample_id", min_leaf="min_leaf")
+        all_nodes = persist(TR.grow(prof, params, [0, 1]))
         query = blocked.join(F.broadcast(_plan(spark, specs, "score")), "block").select("*", per_leaf)
         rows = query.select(tree_id.alias("tree_id"), "fold_id", "min_leaf", "sample_id", "label", F.array(*[F.col(f).cast("double") for f in features]).alias("x"))
         routed = TR.route(rows, all_nodes, trail=True)
