@@ -166,8 +166,13 @@ def lens_trees(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
     """(coded rows, profiles, node table) for the 'unrestricted' and 'budget' trees."""
     coded = coded_lens(spark, tables_dir)
     prof = persist(_profiles(coded, F.lit("x")).drop("tree_id"))
-    free = TR.grow(prof.withColumn("tree_id", F.lit("unrestricted")), UNRESTRICTED, [0, 1, 2])
-    limited = TR.grow(prof.withColumn("tree_id", F.lit("budget")), BUDGET_PARAMS, [0, 1, 2])
+    # Both trees grow in the same jobs, each with its own leaf size; the depth limit of
+    # the budget tree is applied afterwards as an exact cut (it never changes a split).
+    settings = [("unrestricted", UNRESTRICTED.min_leaf), ("budget", BUDGET_PARAMS.min_leaf)]
+    both = prof.select("*", F.inline(F.array(*[F.struct(F.lit(t).alias("tree_id"), F.lit(m).alias("min_leaf")) for t, m in settings])))
+    grown = TR.grow(both, UNRESTRICTED, [0, 1, 2])
+    free = grown.where(F.col("tree_id") == "unrestricted")
+    limited = TR.cut(grown.where(F.col("tree_id") == "budget"), max_depth=BUDGET_PARAMS.max_depth)
     limited = TR.apply_leaf_budget(limited, LEAF_BUDGET)
     return coded, prof, free.unionByName(limited)
 
