@@ -34,8 +34,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _CODE = mix(np.arange(256, dtype=np.uint64))
@@ -78,7 +78,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     """Start and end byte of every word, and per text the index of its first word (one more: the count)."""
     n = len(data)
     gap = np.ones(n + 1, bool)
-    gap[1:] = _SPACE[data]
+    gap[1:] = SPACE[data]
     first = np.zeros(n + 1, bool)
     first[offsets] = True
     inside = ~gap[1:]
