@@ -74,11 +74,14 @@ def buffer_of(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(text.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and per text the index of its first word (one more: the count)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and per text the index of its first word (one more: the count).
+
+    ``between`` marks the bytes that part words.
+    """
     n = len(data)
     gap = np.ones(n + 1, bool)
-    gap[1:] = SPACE[data]
+    gap[1:] = between[data]
     first = np.zeros(n + 1, bool)
     first[offsets] = True
     inside = ~gap[1:]
