@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.components import connected_components
@@ -158,6 +158,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
 
 
+def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns: the one with the smallest ``doc_id``.
+
+    Rows that repeat both id and text leave one.  Rows without an id are all kept, as none can stand for another.
+    """
+    kept = near_duplicates(docs, percent).where("kept and doc_id is not null").groupBy("doc_id").agg((F.count("*") > 1).alias("repeated"))
+    repeated = not kept.where("repeated").isEmpty()
+    chosen = docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    if repeated:
+        first = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("text")
+        chosen = chosen.withColumn("__row", F.row_number().over(first)).where("__row = 1").drop("__row")
+    return chosen.unionByName(docs.where("doc_id is null"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of which, and the one of each group to keep."""
     return near_duplicates(spark.read.parquet(table_path(tables_dir, "documents")))

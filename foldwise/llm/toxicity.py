@@ -228,6 +228,18 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, all columns kept, whose text is not scored as toxic.
+
+    A document whose id is repeated goes if any of its texts is toxic; rows without an id stay only if clean.
+    """
+    # Without an id, a text's own hash tells which row was scored.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    scores = toxicity_scores(docs.withColumn("doc_id", key), labels, threshold)
+    toxic = scores.where("predicted = 1").select(F.col("doc_id").alias("__key")).distinct()
+    return docs.withColumn("__key", key).join(toxic, "__key", "left_anti").select(*docs.columns)
+
+
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is."""
     return toxicity_scores(spark.read.parquet(table_path(tables_dir, "documents")), spark.read.parquet(table_path(tables_dir, "labels")))
