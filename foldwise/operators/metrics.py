@@ -24,12 +24,14 @@ def confusion(df: DataFrame, keys: Sequence[str] = (), label: str = "label", pre
 
 def class_margins(conf: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per (keys, class): support, predicted and true positives (classes seen as label or prediction)."""
-    keys = list(keys)
-    sup = conf.groupBy(*keys, F.col("label").alias("cls")).agg(F.sum("cnt").alias("support"))
-    pred = conf.groupBy(*keys, F.col("prediction").alias("cls")).agg(F.sum("cnt").alias("predicted"))
-    tp = conf.where(F.col("label") == F.col("prediction")).groupBy(*keys, F.col("label").alias("cls")).agg(F.sum("cnt").alias("tp"))
-    m = sup.join(pred, [*keys, "cls"], "full").join(tp, [*keys, "cls"], "left")
-    return m.fillna(0, subset=["support", "predicted", "tp"])
+    hit = F.when(F.col("label") == F.col("prediction"), F.col("cnt")).otherwise(0)
+    none = F.lit(0).cast("long")
+    sides = F.array(
+        F.struct(F.col("label").alias("cls"), F.col("cnt").alias("support"), none.alias("predicted"), hit.cast("long").alias("tp")),
+        F.struct(F.col("prediction").alias("cls"), none.alias("support"), F.col("cnt").alias("predicted"), none.alias("tp")),
+    )
+    counts = conf.select(*keys, F.explode(sides).alias("side")).select(*keys, "side.*")
+    return counts.groupBy(*keys, "cls").agg(*[F.sum(c).alias(c) for c in ("support", "predicted", "tp")])
 
 
 def metric_table(df: DataFrame, keys: Sequence[str] = (), label: str = "label", prediction: str = "prediction") -> DataFrame:

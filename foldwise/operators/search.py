@@ -202,6 +202,10 @@ FAMILIES = {"knn": KNNFamily, "logistic": LogisticFamily, "cart": CartFamily, "m
 # ---------------------------------------------------------------- grids and nested CV
 
 
+#: Digits to which mean scores are compared; the last ones depend on the order of summation.
+SCORE_DIGITS = 12
+
+
 def fold_scores(pred: DataFrame) -> DataFrame:
     """(fold_id, config_idx, n, accuracy, precision, recall, f1, kappa)."""
     return M.metric_table(pred, ["fold_id", "config_idx"])
@@ -215,7 +219,7 @@ def grid(family: Family, blocked: DataFrame, features, configs=None, k: int = 6)
     pred = family.predict(blocked, features, [f for _o, _i, f in folds], configs)
     scores = fold_scores(pred)
     fmap = spark.createDataFrame([(f.fold_id, o, i) for o, i, f in folds], "fold_id int, outer_fold int, inner_fold int")
-    per = scores.join(F.broadcast(fmap), "fold_id").groupBy("outer_fold", "config_idx").agg(F.avg("f1").alias("mean_f1"))
+    per = scores.join(F.broadcast(fmap), "fold_id").groupBy("outer_fold", "config_idx").agg(F.round(F.avg("f1"), SCORE_DIGITS).alias("mean_f1"))
     w = Window.partitionBy("outer_fold").orderBy(F.col("mean_f1").desc(), F.col("config_idx").asc())
     return per.withColumn("best", F.row_number().over(w) == 1)
 
@@ -242,17 +246,9 @@ def nested(family: Family, blocked: DataFrame, features, configs=None, k: int =
     out = []
     for o in range(len(plan)):
         cidx, inner = winners[o]
-        row = {"outer_fold": o, "config": by_idx[cidx], "inner_mean_f1": inner, "own_f1": f1[(o, o)], "mean_all_f1": sum(f1[(o, s)] for s in range(len(plan))) / len(plan)}
+        row = {"outer_fold": o, "config": by_idx[cidx], "inner_mean_f1": inner, "own_f1": f1[(o, o)], "mean_all_f1": round(sum(f1[(o, s)] for s in range(len(plan))) / len(plan), SCORE_DIGITS)}
         out.append(row)
     best = max(range(len(out)), key=lambda i: (out[i]["mean_all_f1"], -i))
     for i, r in enumerate(out):
         r["chosen"] = i == best
     return out
-
-
-def majority_f1(blocked: DataFrame, train_blocks, score_blocks) -> float:
-    """Weighted F1 of predicting the majority training label on the scored blocks (a baseline)."""
-    tr = blocked.where(F.col("block").isin(list(train_blocks)))
-    maj = tr.groupBy("label").count().orderBy(F.col("count").desc(), F.col("label")).first()["label"]
-    sc = blocked.where(F.col("block").isin(list(score_blocks))).withColumn("prediction", F.lit(maj))
-    return M.metric_table(sc).first()["f1"]

@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 from foldwise.functions.columns import hash_order
 
 HASH_BITS = 60
-MAX_BUCKET_BITS = 16
 
 
 def _bucket_bits(n: int, rows_per_bucket: int) -> int:
     if n <= rows_per_bucket:
         return 0
-    return min(MAX_BUCKET_BITS, math.ceil(math.log2(n / rows_per_bucket)))
+    return min(HASH_BITS, math.ceil(math.log2(n / rows_per_bucket)))
 
 
 def hash_rank(
@@ -76,22 +75,26 @@ def kfold_blocks(df: DataFrame, id_col: str, k: int = 6, seed: int = 42) -> Data
     return ranked.withColumn("block", block_of_rank(F.col("_rank"), n, k)).drop("_rank", "_h")
 
 
+def group_size(count: int, test_share: float) -> int:
+    """Items that are tested together: the whole number of items within ``test_share`` of all."""
+    size = math.floor(count * test_share)
+    if size < 1:
+        raise ValueError(f"test share {test_share} leaves no item of {count} for testing")
+    return size
+
+
 def fold_groups(items: Sequence[int], test_share: float) -> list[tuple[list[int], list[int]]]:
-    """(train, test) groups: ``floor(len * share)`` adjacent items at a time, taken from the last.
+    """(train, test) groups; an item's distance from the end, in group sizes, is the fold that tests it.
 
     Six blocks with share 1/3 give tests [4, 5], [2, 3], [0, 1]; the final group may be
     shorter when the count does not divide evenly.
     """
-    items = list(items)
-    size = math.floor(len(items) * test_share)
-    if size < 1:
-        raise ValueError(f"test share {test_share} leaves no item of {len(items)} for testing")
-    plans = []
-    for i in range(len(items) - 1, -1, -size):
-        test = [items[j] for j in range(len(items)) if i - size < j <= i]
-        train = [x for x in items if x not in test]
-        plans.append((train, test))
-    return plans
+    size = group_size(len(items), test_share)
+    folds: list[tuple[list[int], list[int]]] = [([], []) for _ in range(math.ceil(len(items) / size))]
+    for distance, item in enumerate(reversed(items)):
+        for fold, (train, test) in enumerate(folds):
+            (test if fold == distance // size else train).insert(0, item)
+    return folds
 
 
 def outer_plan(k: int = 6, test_share: float = 1 / 3) -> list[tuple[list[int], list[int]]]:
@@ -109,11 +112,12 @@ def nested_plan(k: int = 6, outer_share: float = 1 / 3, inner_share: float = 1 /
 
 
 def tag_outer(blocked: DataFrame, k: int = 6, test_share: float = 1 / 3) -> DataFrame:
-    """One row per (outer_fold, row): the blocked rows joined to the small, broadcast outer plan."""
-    spark = blocked.sparkSession
-    plan_rows = [(o, b, "test" if b in test else "train") for o, (_tr, test) in enumerate(outer_plan(k, test_share)) for b in range(k)]
-    plan = spark.createDataFrame(plan_rows, "outer_fold int, block int, role string")
-    return blocked.join(F.broadcast(plan), "block")
+    """One row per (outer_fold, row); the fold that tests a block follows from the block's number."""
+    size = group_size(k, test_share)
+    folds = F.sequence(F.lit(0), F.lit(math.ceil(k / size) - 1))
+    tested = F.floor((F.lit(k - 1) - F.col("block")) / size)
+    tagged = blocked.withColumn("outer_fold", F.explode(folds))
+    return tagged.withColumn("role", F.when(F.col("outer_fold") == tested, "test").otherwise("train"))
 
 
 def tag_nested(blocked: DataFrame, k: int = 6, outer_share: float = 1 / 3, inner_share: float = 1 / 4) -> DataFrame:

@@ -155,7 +155,9 @@ def impute_median(spark, tables_dir):
 
 
 def impute_median_approx(spark, tables_dir):
-    return clean_wine(spark, tables_dir, approx=True)[1].imputed
+    """The rows of ``impute_median`` with sketched medians; the fences that decide on rows stay exact."""
+    dense = clean_wine(spark, tables_dir)[1].dense
+    return C.impute(dense, C.fit_medians(dense, FEATURES, approx=True))
 
 
 def drop_incomplete(spark, tables_dir):

@@ -128,7 +128,7 @@ def best_per_family(spark, tables_dir):
     for name in ("knn", "logistic", "cart", "mlp"):
         fam = grid_family(name)
         cfgs = fam.configs()
-        per = S.grid(fam, blocked, feats, cfgs).groupBy("config_idx").agg(F.avg("mean_f1").alias("score")).collect()
+        per = S.grid(fam, blocked, feats, cfgs).groupBy("config_idx").agg(F.round(F.avg("mean_f1"), S.SCORE_DIGITS).alias("score")).collect()
         best = min(per, key=lambda r: (-r["score"], r["config_idx"]))
         rows.append((name, fam.describe(cfgs[best["config_idx"]]), float(best["score"])))
     return spark.createDataFrame(rows, "family string, config string, score double")
@@ -239,4 +239,3 @@ def wine_model_study(spark, tables_dir):
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]
-_ = MLP

@@ -1,7 +1,8 @@
-"""Trees against hand-worked cases and a small NumPy brute force of the same rules."""
+"""Trees against hand-worked cases and against the rules that each node must follow."""
 
 import itertools
 import json
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,47 +13,30 @@ from foldwise.operators import tree as TR
 ENTROPY = TR.TreeParams(criterion="entropy", candidates="observed")
 
 
-def _entropy(y):
-    _, c = np.unique(y, return_counts=True)
-    p = c / c.sum()
-    return float(-(p * np.log2(p)).sum())
-
-
-def brute_tree(X, y, ids, max_depth=None, min_leaf=1):
-    """Depth-first growth with the study's rules; returns {path: (feature, threshold, label, n)}."""
-    nodes = {}
-
-    def majority(idx):
-        labs, counts = np.unique(y[idx], return_counts=True)
-        best = counts.max()
-        cands = [l for l, c in zip(labs, counts) if c == best]
-        return min(cands, key=lambda l: ids[idx][y[idx] == l].min())
-
-    def build(idx, path, depth):
-        lab = majority(idx)
-        if len(np.unique(y[idx])) == 1 or (max_depth is not None and depth >= max_depth):
-            nodes[path] = (None, None, lab, len(idx))
-            return
-        parent = _entropy(y[idx])
-        best = (-1.0, None, None)
-        for f in range(X.shape[1]):
-            for t in np.unique(X[idx, f]):
-                left, right = idx[X[idx, f] <= t], idx[X[idx, f] > t]
-                if len(left) < min_leaf or len(right) < min_leaf:
-                    continue
-                g = round(parent - len(left) / len(idx) * _entropy(y[left]) - len(right) / len(idx) * _entropy(y[right]), 12)
-                if g > best[0]:
-                    best = (g, f, t)
-        if best[1] is None:
-            nodes[path] = (None, None, lab, len(idx))
-            return
-        _, f, t = best
-        nodes[path] = (f, float(t), lab, len(idx))
-        build(idx[X[idx, f] <= t], path + "L", depth + 1)
-        build(idx[X[idx, f] > t], path + "R", depth + 1)
-
-    build(np.arange(len(y)), "", 0)
-    return nodes
+def _bits(labels):
+    share = np.array(list(Counter(labels.tolist()).values())) / len(labels)
+    return -sum(share * np.log2(share))
+
+
+def assert_tree_follows_rules(nodes, X, y, ids, max_depth=None, min_leaf=1):
+    """Send all rows down the tree; at each node rank every legal split and expect the first one to be used."""
+    reached = {"": np.full(len(y), True)}
+    for path in sorted(nodes, key=len):
+        feature, threshold, label, n = nodes[path]
+        here = reached.pop(path)
+        assert n == here.sum()
+        assert label == min(set(y[here]), key=lambda v: (-(y[here] == v).sum(), ids[here & (y == v)].min()))
+        ranked = []
+        for f, t in {(f, t) for f in range(X.shape[1]) for t in X[here, f]}:
+            sides = [here & (X[:, f] <= t), here & (X[:, f] > t)]
+            if min(s.sum() for s in sides) >= min_leaf:
+                ranked.append((round(sum(s.sum() * _bits(y[s]) for s in sides) / n - _bits(y[here]), 12), f, t))
+        if len(set(y[here])) == 1 or len(path) == max_depth or not ranked:
+            assert feature is None
+        else:
+            assert (feature, threshold) == min(ranked)[1:]
+            reached |= {path + "L": here & (X[:, feature] <= threshold), path + "R": here & (X[:, feature] > threshold)}
+    assert not reached
 
 
 def _grow(spark, X, y, ids, params, tree="t"):
@@ -117,9 +101,8 @@ def test_matches_brute_force(spark, seed, max_depth, min_leaf):
     X = rng.integers(0, 4, size=(60, 3)).astype(float)
     y = ((X[:, 0] + rng.integers(0, 3, 60)) % 3).astype(int)
     ids = rng.permutation(1000)[:60]
-    want = brute_tree(X, y, ids, max_depth, min_leaf)
     got = _as_dict(_grow(spark, X, y, ids, TR.TreeParams(max_depth=max_depth, min_leaf=min_leaf)))
-    assert got == want
+    assert_tree_follows_rules(got, X, y, ids, max_depth, min_leaf)
 
 
 def test_depth_and_min_split_cuts_equal_direct_growth(spark):
@@ -149,4 +132,4 @@ def test_per_tree_leaf_sizes_match_brute_force(spark):
     nodes = TR.grow(prof, TR.TreeParams(max_depth=4), [0, 1, 2])
     for leaf in leaves:
         got = _as_dict(nodes.where(F.col("tree_id") == f"leaf={leaf}"))
-        assert got == brute_tree(X, y, ids, 4, leaf)
+        assert_tree_follows_rules(got, X, y, ids, 4, leaf)
