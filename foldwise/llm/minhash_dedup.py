@@ -4,8 +4,9 @@ Rows with equal shingle sets form one class first, so a passage copied a million
 signature.  A class's signature comes from SuperMinHash: step ``k`` gives every shingle one value in
 ``[k, k + 1)`` and one place of a random permutation of the signature's slots, so the slots of a document
 are filled evenly and the steps stop once no later value can lower any slot.  Classes that share a band
-are first compared with the band's smallest member; only where that leaves a band in several components
-are the remaining pairs across components compared.  Every link is confirmed on the full sets.
+are first compared with the band's smallest member; where that leaves a band in several components, all its
+members are compared within bounded tasks that report only who belongs together.  Every link is confirmed on
+the full sets.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from foldwise.sources.tables import table_path
 SHINGLE_WORDS = 5
 #: Two sets of similarity s share a band with probability 1 - (1 - s^ROWS)^BANDS: 0.99996 at 0.85.
 BANDS, ROWS = 32, 8
+#: Members of a band that one comparison task takes from each of two parts.
+PART_MEMBERS = 256
+_SHINGLE_COLUMNS = 4096
 _STEP_ELEMENTS = 100_000
 _STEP_KEYS = mix(np.arange(BANDS * ROWS, dtype=np.uint64))
 
@@ -110,6 +114,58 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "a_shingles", "b_shingles").mapInArrow(_linked(percent), "a long, b long")
 
 
+def _split_bands(shared: DataFrame, joined: DataFrame) -> DataFrame:
+    """Members of the bands that still hold several components, with the component of each as ``part``."""
+    placed = shared.join(joined, shared.class_id == joined.node, "left").select("band", "key", "class_id", F.coalesce("component_id", "class_id").alias("part"))
+    # Two members were compared with each other when one was the band's first.
+    split = placed.groupBy("band", "key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")).where("low != high and n > 2")
+    return placed.join(split.select("band", "key"), ["band", "key"])
+
+
+def _local_links(percent: int):
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        """Links among the members of one part of a band, or across two parts, as each member's smallest reachable one."""
+        ids, place = table.column("class_id").to_numpy(), table.column("place").to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")]
+        sizes = np.array([len(s) for s in sets])
+        _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(shingle, kind="stable")
+        shingle, owner = shingle[order], owner[order]
+        both = np.zeros((len(sets), len(sets)), np.float32)
+        for low in range(0, int(shingle[-1]) + 1, _SHINGLE_COLUMNS):
+            a, b = np.searchsorted(shingle, [low, low + _SHINGLE_COLUMNS])
+            held = np.zeros((len(sets), _SHINGLE_COLUMNS), np.float32)
+            held[owner[a:b], shingle[a:b] - low] = 1
+            both += held @ held.T
+        both = both.astype(np.int64)
+        linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+        left, right = (k.as_py() for k in key[-2:])
+        if left != right:
+            linked &= place[:, None] != place[None, :]
+        i, j = np.nonzero(linked)
+        roots = ids.copy()
+        while True:
+            before = roots.copy()
+            np.minimum.at(roots, i, before[j])
+            if (roots == before).all():
+                break
+        hit = roots != ids
+        return pa.table({"a": roots[hit], "b": ids[hit]})
+
+    return run
+
+
+def _compare_bands(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links among all members of each band.  Large bands are cut into parts, and tasks compare two parts each."""
+    sizes = apart.groupBy("band", "key").agg(F.ceil(F.count("*") / PART_MEMBERS).cast("int").alias("parts"))
+    placed = apart.join(sizes, ["band", "key"]).withColumn("place", F.pmod(F.xxhash64("class_id"), F.col("parts")).cast("int"))
+    tasks = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tasks = tasks.select("band", "key", F.least("place", "other").alias("left"), F.greatest("place", "other").alias("right"), "class_id", "place")
+    members = tasks.join(sets.select(F.col("doc_id").alias("class_id"), "shingles"), "class_id")
+    return members.groupBy("band", "key", "left", "right").applyInArrow(_local_links(percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Per row of ``docs``: ``doc_id, n_shingles, component_id, kept``.
 
@@ -138,14 +194,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets = write_table(source.join(wanted, "doc_id").mapInArrow(_shingle_sets, "doc_id long, shingles binary"), f"{folder}/sets")
     links = write_table(_confirm(tried, sets, percent), f"{folder}/links")
     joined = connected_components(links)
-
-    placed = shared.join(joined, shared.class_id == joined.node, "left").select("band", "key", "class_id", F.coalesce("component_id", "class_id").alias("part"))
-    split = placed.groupBy("band", "key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")).where("low != high and n > 2")
-    apart = placed.join(split.select("band", "key"), ["band", "key"])
-    left, right = (apart.select("band", "key", F.col("class_id").alias(s), F.col("part").alias(f"{s}_part")) for s in ("a", "b"))
-    rest = left.join(right, ["band", "key"]).where("a < b and a_part != b_part").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-    more = write_table(_confirm(rest, sets, percent), f"{folder}/more")
-    if not more.isEmpty():
+    apart = write_table(_split_bands(shared, joined), f"{folder}/apart")
+    if not apart.isEmpty():
+        more = write_table(_compare_bands(apart, sets, percent), f"{folder}/more")
         joined = connected_components(links.unionByName(more))
 
     found = classes.select(*names, "class_id").join(joined, F.col("class_id") == F.col("node"), "left").select(*names, F.coalesce("component_id", "class_id").alias("found"))

@@ -37,12 +37,13 @@ def brute_force(texts):
     return {i: (len(sets[i]), c) for i, c in components(sets, linked).items()}
 
 
-def test_matches_all_pairs_comparison(rows):
+def test_matches_all_pairs_comparison(rows, monkeypatch):
+    monkeypatch.setattr("foldwise.llm.minhash_dedup.PART_MEMBERS", 3)
     rng = random.Random(4)
     texts = {}
     for group in range(12):
         base = [f"w{rng.randrange(3000)}" for _ in range(rng.choice([30, 120, 400]))]
-        for copy in range(8):
+        for copy in range(10):
             words = list(base)
             for _ in range(rng.choice([0, 0, 1, 2, 4, 8])):
                 words[rng.randrange(len(words))] = "changed"
