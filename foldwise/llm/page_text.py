@@ -183,12 +183,15 @@ def extract_pages(pages: DataFrame, labelled_pages: int = LABELLED_PAGES) -> Dat
 
     ``text`` holds the article's blocks in page order, white space inside a block as one blank, character
     references decoded; it is empty for a null, empty or wordless page.  ``n_chars`` counts its code points.
-    Weights come from at most ``labelled_pages`` pages that mark up their article, chosen by a hash of their
-    id.  Repeated rows are extracted each; extra columns are ignored.
+    Weights come from about ``labelled_pages`` pages that mark up their article (all, if there are fewer), chosen by
+    a hash of id and address.  Repeated rows are extracted each; extra columns are ignored.
     """
     source = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    marked = source.where(F.col("html").rlike(r"(?i)<(article|main)\b")).select("html", F.xxhash64("page_id", "url").alias("at"))
-    sample = marked.orderBy("at", F.xxhash64("html")).limit(labelled_pages).select("html")
+    marked = F.col("html").rlike(r"(?i)<(article|main)\b")
+    share = labelled_pages / max(1, source.where(marked).count())
+    # Hashes spread evenly over all longs, so those below a limit are a fixed share; no page is moved to choose it.
+    chosen = F.xxhash64("page_id", "url") < int((share - 0.5) * 2**64) if share < 1 else F.lit(True)
+    sample = source.where(chosen).where(marked).select("html")
     counts = sample.mapInArrow(_count_labels, "key string, inside boolean, words long").groupBy("key", "inside").agg(F.sum("words").alias("words"))
     weights = learn_weights({(r.key, r.inside): r.words for r in counts.collect()})
     return source.mapInArrow(_extract(weights), "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))

@@ -38,3 +38,10 @@ def test_every_row_gets_a_text(rows):
     assert texts[1] == texts[2] == texts[7] == "" and texts[3] == "no markup at all" and texts[None] == "x\n\ny"
     assert texts[4] == "\n\n".join(["Some words <here>."] * 20000)
     assert extract_pages(rows([], PAGES)).collect() == []
+
+
+def test_a_share_of_the_labelled_pages_is_enough(rows):
+    data = [(i, f"u{i}", page(f'<article><div class="story"><p>Story {i} is told here.</p></div></article>')) for i in range(300)]
+    data.append((300, "u", page('<div class="story"><p>Told without a mark.</p></div>')))
+    texts = {r.page_id: r.text for r in extract_pages(rows(data, PAGES), labelled_pages=60).collect()}
+    assert texts == {i: f"Story {i} is told here." for i in range(300)} | {300: "Told without a mark."}
