@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from foldwise.sources.tables import table_path
 
-#: Pages from which weights are learned at most.
+#: Pages from which weights are learned, about.
 LABELLED_PAGES = 2000
 PRIOR_WORDS = 200
 #: What a tag takes from a run, in words; markup of the article itself is no sign of its end.
