@@ -11,6 +11,7 @@ the full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,16 +25,28 @@ from foldwise.session import new_output_dir, write_table
 from foldwise.sources.tables import table_path
 
 SHINGLE_WORDS = 5
-#: Two sets of similarity s share a band with probability 1 - (1 - s^ROWS)^BANDS: 0.99996 at 0.85.
-BANDS, ROWS = 32, 8
+#: Values in a signature at most.
+SLOTS = 256
+#: Largest probability that two sets exactly as similar as asked for share no band.
+MISSED = 4e-5
 #: Members of a band that one comparison task takes from each of two parts.
 PART_MEMBERS = 256
 _SHINGLE_COLUMNS = 4096
 _STEP_ELEMENTS = 100_000
-_STEP_KEYS = mix(np.arange(BANDS * ROWS, dtype=np.uint64))
+_STEP_KEYS = mix(np.arange(SLOTS, dtype=np.uint64))
 
 
-def super_minhash(sets: list[np.ndarray], slots: int = BANDS * ROWS) -> np.ndarray:
+def banding(percent: int) -> tuple[int, int]:
+    """Bands, and rows in each, for a similarity limit: the longest bands of which enough fit into a signature.
+
+    Two sets of similarity s share one of b bands of r rows with probability ``1 - (1 - s^r)^b``.
+    """
+    similarity = min(max(percent, 1), 99) / 100
+    rows = max((r for r in range(1, SLOTS + 1) if (1 - similarity**r) ** (SLOTS // r) <= MISSED), default=1)
+    return min(SLOTS // rows, math.ceil(math.log(MISSED) / math.log1p(-(similarity**rows)))), rows
+
+
+def super_minhash(sets: list[np.ndarray], slots: int = SLOTS) -> np.ndarray:
     """One row of ``slots`` values (at most the default) per set of 64-bit elements; an empty set has only infinite values."""
     out = np.full((len(sets), slots), np.inf)
     start, total = 0, 0
@@ -74,19 +87,24 @@ def _fill_slots(sets: list[np.ndarray], values: np.ndarray) -> None:
             elements, owner, places = elements[stay], owner[stay], places[stay]
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per row: the size of its shingle set, two order-free sums that name the set, and its band keys."""
-    for batch in batches:
-        sets = [np.unique(shingle_hashes(w, SHINGLE_WORDS)) for w in documents_words(batch)]
-        sizes = np.array([len(s) for s in sets], np.int64)
-        names = np.array([[mix(s).sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()] for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
-        rows = super_minhash(sets).view(np.uint64).reshape(-1, ROWS)
-        keys = np.zeros(len(rows), np.uint64)
-        for k in range(ROWS):
-            keys = mix(keys ^ rows[:, k])
-        offsets = np.arange(len(sets) + 1, dtype=np.int32) * BANDS
-        bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(names[:, 0]), pa.array(names[:, 1]), bands], ["doc_id", "n_shingles", "name_1", "name_2", "bands"])
+def _sketch(percent: int):
+    n_bands, n_rows = banding(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per row: the size of its shingle set, two order-free sums that name the set, and its band keys."""
+        for batch in batches:
+            sets = [np.unique(shingle_hashes(w, SHINGLE_WORDS)) for w in documents_words(batch)]
+            sizes = np.array([len(s) for s in sets], np.int64)
+            names = np.array([[mix(s).sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()] for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
+            rows = super_minhash(sets, n_bands * n_rows).view(np.uint64).reshape(-1, n_rows)
+            keys = np.zeros(len(rows), np.uint64)
+            for k in range(n_rows):
+                keys = mix(keys ^ rows[:, k])
+            offsets = np.arange(len(sets) + 1, dtype=np.int32) * n_bands
+            bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(names[:, 0]), pa.array(names[:, 1]), bands], ["doc_id", "n_shingles", "name_1", "name_2", "bands"])
+
+    return run
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +198,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     spark = docs.sparkSession
     folder = new_output_dir(spark, "near_duplicates")
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketch = write_table(source.mapInArrow(_sketch, "doc_id long, n_shingles long, name_1 long, name_2 long, bands array<long>"), f"{folder}/sketch")
+    sketch = write_table(source.mapInArrow(_sketch(percent), "doc_id long, n_shingles long, name_1 long, name_2 long, bands array<long>"), f"{folder}/sketch")
     names = ["n_shingles", "name_1", "name_2"]
     classes = write_table(
         sketch.where("n_shingles > 0").groupBy(*names).agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")), f"{folder}/classes"

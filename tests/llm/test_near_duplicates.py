@@ -5,7 +5,7 @@ import re
 import numpy as np
 
 from foldwise.llm.components import connected_components
-from foldwise.llm.minhash_dedup import near_duplicates, super_minhash
+from foldwise.llm.minhash_dedup import banding, near_duplicates, super_minhash
 from foldwise.llm.vector_dedup import linked_vectors
 from foldwise.llm.words import documents_words, shingle_hashes
 
@@ -60,6 +60,23 @@ def test_far_ends_of_a_chain_share_a_group_though_not_linked(rows):
     assert got == {i: c for i, (_, c) in brute_force(texts).items()} == dict.fromkeys(range(6), 0)
 
 
+def test_bands_find_pairs_at_every_limit():
+    assert banding(85) == (32, 8)
+    for percent in (5, 30, 50, 80, 85, 95, 100):
+        bands, rows = banding(percent)
+        assert bands * rows <= 256 and (1 - min(percent / 100, 0.99) ** rows) ** bands <= 4e-5
+
+
+def test_the_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark, rows):
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(204)]
+    # 200 shingles each: 180 common ones of 220 make 0.82, 160 of 240 make 0.67.
+    texts = {1: words, 2: words[20:] + [f"x{i}" for i in range(20)], 3: [f"y{i}" for i in range(60)] + words[60:]}
+    got = corpus_pipeline.drop_near_duplicates(spark, rows([(i, " ".join(t)) for i, t in texts.items()], DOCS), "")
+    assert sorted(r.doc_id for r in got.collect()) == [1, 3]
+
+
 def test_repeated_rows_missing_ids_and_extra_columns(rows):
     data = [(3, "a b c d e f", 1), (3, "a b c d e f", 2), (9, "A b c d e f", 3), (None, "a b c d e f", 4), (None, "alone here", 5), (None, None, 6)]
     got = near_duplicates(rows(data, DOCS + ", bands int")).collect()
