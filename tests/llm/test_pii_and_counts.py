@@ -1,8 +1,12 @@
+import json
+import os
 import random
 import re
 
+from tokenizers.pre_tokenizers import ByteLevel
+
 from foldwise.llm.pii import surrogate_table, with_surrogates
-from foldwise.llm.token_counts import PieceCounter, piece_counts
+from foldwise.llm.token_counts import PieceCounter, byte_symbols, piece_counts, read_pieces
 
 DOCS = "doc_id long, text string"
 #: Personal data made up for the test.
@@ -59,6 +63,23 @@ def test_counts_equal_greedy_matching():
             assert counter.count(word) == greedy(word, first, later), (word, first, later)
 
 
+def test_byte_vocabulary_splits_words_of_every_script():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(file, encoding="utf-8") as f:
+        vocabulary = json.load(f)["model"]["vocab"].keys()
+    level, pieces = ByteLevel(add_prefix_space=False, use_regex=False), set(read_pieces(file))
+    counter = PieceCounter(pieces, pieces, byte_symbols)
+    for word in ["the", "tokenizers", "café", "ñandú", "текст", "λόγος", "汉字没有空格的一段文字", "x", "é", "naïve,", "🙂"]:
+        (mapped, _), = level.pre_tokenize_str(word)
+        at, n = 0, 0
+        while at < len(mapped):
+            # A piece that reaches the end of the word must be one that ends words.
+            at = max(e for e in range(at + 1, len(mapped) + 1) if mapped[at:e] + "</w>" * (e == len(mapped)) in vocabulary)
+            n += 1
+        assert counter.count_text(word) == (1, n), word
+    assert counter.count_text("汉字没有空格的一段文字")[1] > 10 and counter.count_text("the")[1] == 1
+
+
 def test_counts_of_odd_rows(rows):
     pieces = ["a", "ab", "b"]
     data = [(1, "AB abb\n b", 0), (2, None, 0), (3, " ", 0), (None, "a", 0), (1, "zz a", 0), (4, "ab " * 50_000, 0)]
