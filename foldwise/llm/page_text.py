@@ -44,6 +44,9 @@ _ASIDE_NAMES = frozenset(
     "disqus footer form header menu modal nav navbar navigation newsletter notice notices popup promo related replies search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those that surround an article; the others may stand amid its text.
+_FRAME = frozenset("nav footer menu header breadcrumb breadcrumbs comment comments contentinfo disqus navbar navigation replies sidebar toolbar".split())
+_MARKED = re.compile(r"<(article|main)\b", re.I)
 
 
 def _keys(name: str, attrs: str) -> list[str]:
@@ -102,7 +105,7 @@ def label_counts(page: str) -> Counter:
     about lists in articles.
     """
     counts: Counter = Counter()
-    if not re.search(r"<(article|main)\b", page, re.I):
+    if not _MARKED.search(page):
         return counts
     for kind, text, open_keys, inside in _walk(page):
         if kind == "text" and open_keys:
@@ -127,17 +130,27 @@ def _word_score(open_keys: list[list[str]], weights: dict[str, float]) -> float:
     return worst
 
 
+def _is_insert(open_keys: list[list[str]], weights: dict[str, float]) -> bool:
+    """Whether the outermost element whose words score negative may stand amid an article, as adverts, notices and forms do."""
+    outer = next(([k for k in keys if _word_score([[k]], weights) <= 0] for keys in open_keys if _word_score([keys], weights) <= 0), [])
+    return any(k.lstrip(".") not in _FRAME for k in outer)
+
+
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The text blocks of the best run, joined by two newlines; empty without any positive run.
 
     Elements inside the run whose words score negative (an advert amid the article) are left out; within a
-    marked article they do not count against the run.
+    marked article they do not count against the run.  On a page that marks none, such an element costs the run one
+    tag, so it cannot split the article; menus, footers and comments count in full, as the text beyond them is
+    seldom the article's.
     """
+    unmarked = not _MARKED.search(page or "")
     blocks: list[list] = [[[], 0.0, 0.0]]  # text pieces, score of the words, cost of the tags before them
     for kind, text, open_keys, inside in _walk(page or ""):
         if kind == "text":
             score = _word_score(open_keys, weights)
-            blocks[-1][1] += (max(0.0, score) if inside else score) * len(text.split())
+            free = inside or score < 0 and unmarked and _is_insert(open_keys, weights)
+            blocks[-1][1] += (max(0.0, score) if free else score) * len(text.split())
             if score > 0:
                 blocks[-1][0].append(text)
         elif kind == "break":
@@ -145,7 +158,9 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
         elif kind == "tag":
             if blocks[-1][0] or blocks[-1][1]:
                 blocks.append([[], 0.0, 0.0])
-            blocks[-1][2] += TAG_COST_IN_ARTICLE if inside else TAG_COST
+            # The end tag of an insert is outside it, and the only one that counts.
+            if not (unmarked and _is_insert(open_keys, weights)):
+                blocks[-1][2] += TAG_COST_IN_ARTICLE if inside else TAG_COST
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for i, (_, score, tags) in enumerate(blocks):
         if total <= 0:

@@ -29,6 +29,18 @@ def test_page_that_marks_nothing_up_uses_what_others_taught():
     assert main_text(plain, weights) == "What is told here.\n\nAnd on."
 
 
+def test_inserts_do_not_split_an_article_without_a_mark():
+    first, last = "one " * 60, "two " * 200
+    for insert in (
+        '<div class="ad"><ul>' + "<li>buy this</li>" * 400 + "</ul></div>", '<div class="notice">' + "please note " * 50 + "</div>",
+        "<form><p>" + "write to us " * 30 + "</p></form>", '<div class="ad"><div class="header">' + "buy " * 90 + "</div></div>",
+    ):
+        for a, b in ((first, last), (last, "The end.")):
+            for body in (f"<p>{a}</p>{insert}<p>{b}</p>", f'<div class="story"><p>{a}</p>{insert}<p>{b}</p></div>'):
+                assert main_text(page(body), {}) == f"{a.strip()}\n\n{b.strip()}"
+    assert main_text(page(f"<p>{first}</p>").replace(MENU, "<div>Welcome to our site</div>" + MENU), {}) == first.strip()
+
+
 def test_every_row_gets_a_text(rows):
     long = page("<article>" + "<p>Some words &lt;here&gt;.</p>" * 20000 + "</article>")
     data = [(1, "u", None, 1), (2, None, "", 2), (2, None, "", 2), (3, "u", "no markup at all", 3), (4, "u", long, 4), (None, "u", "<p>x<p>y", 5), (6, "u", '<div class="a" id=\'b>open', 6), (7, "u", MENU, 7)]
