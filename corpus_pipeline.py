@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.llm.decontamination import without_benchmark
 from foldwise.llm.minhash_dedup import without_near_duplicates
-from foldwise.llm.mixing import mix_texts
+from foldwise.llm.mixing import PLACE, mix_pieces
 from foldwise.llm.token_files import encoded_documents
 from foldwise.llm.toxicity import without_toxic
 from foldwise.session import new_output_dir, write_table
@@ -29,11 +29,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mix_texts(docs)
+    return mix_pieces(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return encoded_documents(docs)
+    return encoded_documents(docs, order=PLACE)
 
 
 STAGES = [

@@ -23,6 +23,8 @@ WEIGHTS = (5, 2, 1)
 MAX_PASSES = 3
 BLOCK_WORDS = 512
 SHARD_SLOTS = 1024
+#: Columns that order the pieces of a mix: shard, slot in it, and first word in the slot.
+PLACE = ("shard", "slot", "low")
 _SPACE = r"\x20\x09-\x0D"
 _SLOTS_PER_ROW = 4096
 _WALK = 64
@@ -168,11 +170,13 @@ def mix_report(docs: DataFrame, seed: int = 42) -> DataFrame:
     )
 
 
-def mix_texts(docs: DataFrame, seed: int = 42) -> DataFrame:
-    """The mixed texts with the columns of ``docs``, in the order of their shards and slots.
+def mix_pieces(docs: DataFrame, seed: int = 42) -> DataFrame:
+    """The mixed texts with the columns of ``docs`` and those of PLACE, in the order of the latter, and ``ends``.
 
-    Each row is the part of one document that fell into one slot; its white space is kept, and ``n_chars``, where
-    ``docs`` has it, counts the part.  Columns other than ``text`` and ``n_chars`` come from the document.
+    Each row is the part of one document that fell into one slot, and ``ends`` tells whether the document ends with
+    it.  White space goes with the word after it, at the end of a document with the word before, so the parts of a
+    document in a row are its text.  ``n_chars``, where ``docs`` has it, counts the part.  Columns other than ``text``
+    and ``n_chars`` come from the document; ones named like the new columns are replaced.
     """
     spark = docs.sparkSession
     numbered = write_table(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row_id")), new_output_dir(spark, "mix_docs"))
@@ -181,18 +185,24 @@ def mix_texts(docs: DataFrame, seed: int = 42) -> DataFrame:
     pieces = taken_pieces(rows, write_table(source_targets(rows), new_output_dir(spark, "mix_targets")), seed)
     # A document has at most MAX_PASSES pieces for each of its own blocks.
     takes = pieces.groupBy("row_id").agg(F.collect_list(F.struct("shard", "slot", "low", "offset", "n_words")).alias("takes"))
-    words = F.regexp_extract_all("doc.text", F.lit(f"[^{_SPACE}]+[{_SPACE}]*"), F.lit(0))
+    words = F.regexp_extract_all("doc.text", F.lit(rf"[{_SPACE}]*+[^{_SPACE}]++(?:[{_SPACE}]++\z)?"), F.lit(0))
     split = numbered.join(takes, "row_id").select("doc", "takes", words.alias("words"))
 
     def part(take: Column) -> Column:
         length = F.least(take["n_words"], F.size("words") - take["offset"]).cast("int")
-        return F.struct(take["shard"], take["slot"], take["low"], F.array_join(F.slice("words", (take["offset"] + 1).cast("int"), length), "").alias("text"))
+        text = F.array_join(F.slice("words", (take["offset"] + 1).cast("int"), length), "")
+        return F.struct(take["shard"], take["slot"], take["low"], text.alias("text"), (take["offset"] + length == F.size("words")).alias("ends"))
 
     parts = split.select("doc", F.explode(F.transform("takes", part)).alias("part"))
     made = {"text": F.col("part.text"), "n_chars": F.length("part.text")}
-    columns = [made[c].cast(docs.schema[c].dataType).alias(c) if c in made else F.col("doc")[c].alias(c) for c in docs.columns]
-    keys = ["part.shard", "part.slot", "part.low"]
-    return parts.repartitionByRange(*keys).sortWithinPartitions(*keys).select(*columns)
+    columns = [made[c].cast(docs.schema[c].dataType).alias(c) if c in made else F.col("doc")[c].alias(c) for c in docs.columns if c not in (*PLACE, "ends")]
+    keys = [f"part.{c}" for c in PLACE]
+    return parts.repartitionByRange(*keys).sortWithinPartitions(*keys).select(*columns, *keys, "part.ends")
+
+
+def mix_texts(docs: DataFrame, seed: int = 42) -> DataFrame:
+    """The rows of ``mix_pieces`` with the columns of ``docs`` alone."""
+    return mix_pieces(docs, seed).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,10 @@ A file is a run of segments, each followed by a newline.  A segment holds, littl
 * the Elias-Fano sequence of ``doc_id - smallest``;
 * the ids of all documents in a row.
 
+Where documents follow an order of their own, and may be cut into pieces, the segment starts with ``TOKSEG02``.  Its
+doc_ids are sorted all the same, and before the ids comes one unsigned 32-bit number for each piece: the rank of its
+doc_id among them.
+
 An Elias-Fano sequence of n rising numbers below u takes about ``2 + log2(u / n)`` bits a number: low bits
 are stored as they are, high bits as ones in a bit vector whose sampled ranks make any number a short look-up.
 Spark's own writer puts the files in place, so a lost executor's half-written files never count.
@@ -31,7 +35,7 @@ from foldwise.llm.encoding import encoder
 from foldwise.session import new_output_dir, write_table
 from foldwise.sources.tables import table_path
 
-MAGIC = b"TOKSEG01"
+MAGIC, MAGIC_ORDERED = b"TOKSEG01", b"TOKSEG02"
 HEADER = struct.Struct("<8s8Q")
 SEGMENT_IDS = 1 << 21
 SEGMENTS_PER_FILE = 16
@@ -88,15 +92,20 @@ class EliasFano:
         return cls(count, width, body[:low], body[low:], cls._sampled(body[low:])), 32 + low + high
 
 
-def pack_segment(rank: tuple[int, int], doc_ids: list[int | None], ids: np.ndarray, sizes: np.ndarray) -> bytes:
-    """One segment; ``doc_ids`` rise, the missing ones first."""
+def pack_segment(rank: tuple[int, int], doc_ids: list[int | None], ids: np.ndarray, sizes: np.ndarray, ordered: bool = False) -> bytes:
+    """One segment; ``doc_ids`` rise, the missing ones first, unless ``ordered`` says that they have an order of their own."""
+    ranks = b""
+    if ordered:
+        order = sorted(range(len(doc_ids)), key=lambda i: (doc_ids[i] is not None, doc_ids[i] or 0))
+        ranks, doc_ids = np.argsort(order).astype("<u4").tobytes(), [doc_ids[i] for i in order]
     known = np.array([d for d in doc_ids if d is not None], np.int64)
     base = int(known[0]) if len(known) else 0
     width = 2 if not len(ids) or int(ids.max()) < 1 << 16 else 4
     ends = EliasFano.of(np.cumsum(sizes)).to_bytes()
     names = EliasFano.of((known - base).view(np.uint64)).to_bytes()
-    head = HEADER.pack(MAGIC, *rank, len(doc_ids), len(doc_ids) - len(known), base & (1 << 64) - 1, len(ids), width, len(ends))
-    return head + ends + names + ids.astype(f"<u{width}").tobytes()
+    magic = MAGIC_ORDERED if ordered else MAGIC
+    head = HEADER.pack(magic, *rank, len(doc_ids), len(doc_ids) - len(known), base & (1 << 64) - 1, len(ids), width, len(ends))
+    return head + ends + names + ranks + ids.astype(f"<u{width}").tobytes()
 
 
 def read_segments(content: memoryview) -> Iterator[tuple[tuple[int, int], list[int | None], np.ndarray, np.ndarray]]:
@@ -104,7 +113,7 @@ def read_segments(content: memoryview) -> Iterator[tuple[tuple[int, int], list[i
     at = 0
     while at < len(content):
         magic, *rank, docs, unnamed, base, total, width, _ = HEADER.unpack_from(content, at)
-        if magic != MAGIC:
+        if magic not in (MAGIC, MAGIC_ORDERED):
             raise ValueError(f"no segment at byte {at}")
         at += HEADER.size
         ends, taken = EliasFano.from_bytes(content[at:])
@@ -112,24 +121,29 @@ def read_segments(content: memoryview) -> Iterator[tuple[tuple[int, int], list[i
         names, taken = EliasFano.from_bytes(content[at:])
         at += taken
         found = (names.select(np.arange(docs - unnamed)).astype(np.uint64) + np.uint64(base)).view(np.int64)
-        yield tuple(rank), [None] * unnamed + found.tolist(), ends.select(np.arange(docs)), np.frombuffer(content, f"<u{width}", total, at)
+        doc_ids = [None] * unnamed + found.tolist()
+        if magic == MAGIC_ORDERED:
+            doc_ids = [doc_ids[i] for i in np.frombuffer(content, "<u4", docs, at)]
+            at += 4 * docs
+        yield tuple(rank), doc_ids, ends.select(np.arange(docs)), np.frombuffer(content, f"<u{width}", total, at)
         at += total * width + 1
 
 
-def _segments(tokenizer_json: str, end_id: int):
+def _segments(tokenizer_json: str, end_id: int, ordered: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, part, number = encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         names, ids, sizes = [], [], []
 
         def segment() -> pa.RecordBatch:
-            packed = pack_segment((part, number), names, np.concatenate(ids), np.concatenate(sizes))
+            packed = pack_segment((part, number), names, np.concatenate(ids), np.concatenate(sizes), ordered)
             return pa.RecordBatch.from_pydict({"segment": pa.array([packed], pa.binary())})
 
         for batch in batches:
             done = 0
             for found, counts in coder.encode(batch):
-                ids.append(np.insert(found, np.cumsum(counts), end_id))
-                sizes.append(counts + 1)
+                ends = batch.column("ends")[done : done + len(counts)].to_numpy(zero_copy_only=False) if ordered else np.ones(len(counts), bool)
+                ids.append(np.insert(found, np.cumsum(counts)[ends], end_id))
+                sizes.append(counts + ends)
                 names += batch.column("doc_id")[done : done + len(counts)].to_pylist()
                 done += len(counts)
                 if sum(map(len, ids)) >= SEGMENT_IDS:
@@ -141,17 +155,23 @@ def _segments(tokenizer_json: str, end_id: int):
     return run
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2) -> str:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2, order: tuple[str, ...] = ()) -> str:
     """Encode ``docs(doc_id, text)`` and write its files under ``folder``, in ascending doc_id order.
 
+    With ``order``, rows are pieces of documents and follow those columns instead; only pieces whose ``ends`` is true
+    are closed with ``end_id``.
+
     Each document ends with ``end_id``; a null or empty text has only that.  Rows without a doc_id come
     first, rows that repeat one follow each other ordered by text.  Extra columns are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ordered = texts.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"), "text")
-    packed = ordered.mapInArrow(_segments(tokenizer_json, end_id), "segment binary")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *order, *(["ends"] if order else []))
+    if order:
+        ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text", "ends")
+    else:
+        ordered = texts.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"), "text")
+    packed = ordered.mapInArrow(_segments(tokenizer_json, end_id, bool(order)), "segment binary")
     packed.select(F.col("segment").cast("string").alias("value")).write.option("maxRecordsPerFile", SEGMENTS_PER_FILE).text(folder)
     return folder
 
@@ -167,7 +187,7 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document of the files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32``."""
+    """Per document, or piece of one, of the files: ``doc_id``, ``start`` (ids of all before it), ``n_tokens``, ``ids_crc32``."""
     files = spark.read.format("binaryFile").load(folder).select("content")
     docs = write_table(
         files.mapInArrow(_documents, "doc_id long, part long, number long, offset long, n_tokens long, ids_crc32 long"), new_output_dir(spark, "token_index")
@@ -178,14 +198,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return docs.join(starts, ["part", "number"]).select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
 
 
-def encoded_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Write the token files of ``docs`` and index them from what the files hold.
+def encoded_documents(docs: DataFrame, tokenizer_file: str | None = None, order: tuple[str, ...] = ()) -> DataFrame:
+    """Write the token files of ``docs``, in doc_id order or as pieces in ``order``, and index them from what the files hold.
 
     ``tokenizer_file`` defaults to the byte-level vocabulary in the folder that TOKENIZER_DIR names.
     """
     spark = docs.sparkSession
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return read_token_files(spark, write_token_files(docs, new_output_dir(spark, "token_files"), tokenizer_file))
+    return read_token_files(spark, write_token_files(docs, new_output_dir(spark, "token_files"), tokenizer_file, order=order))
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

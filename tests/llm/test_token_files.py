@@ -71,3 +71,27 @@ def test_long_ranges_are_cut_into_segments(tokenizer, monkeypatch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         segments = [s["segment"][0].as_py() for s in token_files._segments(f.read(), 2)(iter([batch, batch]))]
     assert len(segments) == 2 and [next(read_segments(memoryview(s + b"\n")))[0] for s in segments] == [(4, 0), (4, 1)]
+
+
+def test_a_mix_is_written_in_its_order_and_closes_only_whole_documents(spark, rows, tokenizer):
+    import corpus_pipeline
+
+    texts = {i: f" start{i}" + "".join(f"  w{k}" for k in range(n)) + "\n" for i, n in enumerate([1300, 20, 700, 5])}
+    docs = rows([(i, t, "ab"[i % 2]) for i, t in texts.items()], DOCS + ", source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").persist()
+    pieces = sorted(mixed.collect(), key=lambda r: (r.shard, r.slot, r.low))
+    assert len(pieces) > len(texts) and {r.ends for r in pieces} == {True, False}
+    assert all(r.ends == texts[r.doc_id].endswith(r.text) for r in pieces)
+    want, start = [], 0
+    for r in pieces:
+        ids = tokenizer.encode(r.text, add_special_tokens=False).ids + [2] * r.ends
+        want.append((r.doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
+        start += len(ids)
+    got = corpus_pipeline.encode(spark, mixed.repartition(3), "").orderBy("start").collect()
+    assert [tuple(r) for r in got] == want
+
+
+def test_pieces_of_a_segment_keep_their_order():
+    doc_ids, ids, sizes = [7, None, -3, 7, 0], np.arange(9), np.array([2, 1, 3, 1, 2])
+    (_, names, ends, found), = read_segments(memoryview(pack_segment((0, 0), doc_ids, ids, sizes, ordered=True) + b"\n"))
+    assert names == doc_ids and ends.tolist() == np.cumsum(sizes).tolist() and found.tolist() == ids.tolist()
