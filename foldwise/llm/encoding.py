@@ -3,11 +3,13 @@
 A byte-level tokenizer never joins a word to the blank before the next one, so a text's ids are those of
 its units (white space and the letters after it, or punctuation) in a row.  Most units repeat; they are told apart by 64-bit
 hashes over the Arrow buffer, and only new ones go through the tokenizer.  Texts with white space outside
-ASCII, whose units may depend on their neighbours, are encoded whole.
+ASCII, whose units may depend on their neighbours, are encoded whole, and so are texts that hold one of the
+tokens added to the vocabulary, which may span several units.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -41,7 +43,8 @@ class UnitEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([_WIDE_SPACE, *added])
         self._forget()
 
     def _forget(self) -> None:
@@ -78,9 +81,9 @@ class UnitEncoder:
         """Per slice of the batch: all ids in a row, and how many each text has.  A null text has none."""
         for chunk in text_chunks(batch, column):
             text = pc.fill_null(chunk.column(column), "")
-            wide = pc.match_substring_regex(text, _WIDE_SPACE).to_numpy(zero_copy_only=False)
-            if wide.any():
-                parts = [self._encode([t.as_py()]) if w else self._encode_units(text.slice(i, 1)) for i, (t, w) in enumerate(zip(text, wide))]
+            whole = pc.match_substring_regex(text, self.whole).to_numpy(zero_copy_only=False)
+            if whole.any():
+                parts = [self._encode([t.as_py()]) if w else self._encode_units(text.slice(i, 1)) for i, (t, w) in enumerate(zip(text, whole))]
                 yield np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
             else:
                 yield self._encode_units(text)

@@ -6,6 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from foldwise.llm import token_files
+from foldwise.llm.encoding import UnitEncoder
 from foldwise.llm.token_files import EliasFano, encoded_documents, pack_segment, read_segments
 
 DOCS = "doc_id long, text string"
@@ -15,9 +16,7 @@ TEXTS = ["", None, " ", "a", "a ", "  two  blanks", "\n\nx\n \ny  ", "don't  sto
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def expected(data, tokenizer):
@@ -35,6 +34,15 @@ def test_round_trip_equals_the_tokenizer(rows, tokenizer, monkeypatch):
     assert [tuple(r) for r in got] == expected(data, tokenizer)
 
 
+def test_added_tokens_keep_their_own_id(tokenizer):
+    import pyarrow as pa
+
+    texts = ["<|endoftext|> z", "no token", "a<|endoftext|>b <|endoftext|>", "<|endof text|>"]
+    (ids, counts), = UnitEncoder(tokenizer.to_str()).encode(pa.RecordBatch.from_pydict({"text": texts}))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids[:2].tolist() == [50256, 1976]
+
+
 def test_missing_and_repeated_ids_and_clashing_columns(rows, tokenizer):
     data = [(5, "b", 1), (5, "b", 1), (None, "no id", 2), (9, "c", 3)]
     got = sorted(tuple(r) for r in encoded_documents(rows(data, DOCS + ", part int")).na.fill(-1).collect())
