@@ -28,7 +28,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: Every alternative begins at a boundary and has bounded parts, so long texts take time in proportion to their length.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}",
-    "secret": r"(?<![\p{L}\p{N}])(?=[0-9]{0,63}[a-f])(?=[a-f]{0,63}[0-9])[0-9a-f]{32,64}(?![\p{L}\p{N}])",
+    "secret": r"(?<![\p{L}\p{N}])(?=[0-9]{0,63}[a-fA-F])(?=[a-fA-F]{0,63}[0-9])[0-9a-fA-F]{32,64}(?![\p{L}\p{N}])",
     "ip": rf"(?<![\p{{L}}\p{{N}}.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\p{{L}}\p{{N}}]|\.\d)",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "phone": r"(?<![\p{L}\p{N}+(])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\p{L}\p{N}])",
@@ -60,13 +60,13 @@ SYLLABLES = {
 
 def _kind(value: Column) -> Column:
     found = F.when(value.contains("@"), "email").when(value.rlike(rf"^{_TITLE} "), "given").when(value.rlike(r"^\p{L}+$"), "surname")
-    found = found.when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip").when(value.rlike("^[0-9a-f]{32,64}$") & value.rlike("[a-f]"), "secret")
+    found = found.when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip").when(value.rlike("^[0-9a-fA-F]{32,64}$") & value.rlike("[a-fA-F]"), "secret")
     return found.when(value.rlike("^[A-Z]{2}"), "iban").when(value.rlike(r"^[+(]|^\d{3}[.-]\d{3}[.-]"), "phone").otherwise("number")
 
 
 def _canonical(kind: Column, value: Column) -> Column:
     """The form that all mentions of a value share."""
-    bare = F.when(kind == "email", F.lower(value)).when(kind.isin("ip", "secret", "surname"), value)
+    bare = F.when(kind.isin("email", "secret"), F.lower(value)).when(kind.isin("ip", "surname"), value)
     return bare.when(kind == "given", F.regexp_extract(value, rf"({_WORD})$", 1)).otherwise(F.regexp_replace(value, "[^A-Z0-9]", ""))
 
 
@@ -150,7 +150,10 @@ def _replacement() -> Column:
         F.split(value, ""),
         lambda c, i: F.when(c.rlike("[A-Z0-9]"), F.substring(new, F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), "[^A-Z0-9]", "")), F.lit(1))).otherwise(c),
     )
-    return F.when(kind == "given", F.concat(F.regexp_extract(value, rf"^({_TITLE} )", 1), new)).when(kind.isin("iban", "phone", "number"), F.array_join(spread, "")).otherwise(new)
+    # Letters of a key take the case of the mention's next letter, found past its end from its start on.
+    cased = F.transform(F.split(new, ""), lambda c, i: F.when(F.concat(F.substring(value, i + 1, F.length(value)), value).rlike("^[0-9]*[A-F]"), F.upper(c)).otherwise(c))
+    replaced = F.when(kind == "given", F.concat(F.regexp_extract(value, rf"^({_TITLE} )", 1), new)).when(kind == "secret", F.array_join(cased, ""))
+    return replaced.when(kind.isin("iban", "phone", "number"), F.array_join(spread, "")).otherwise(new)
 
 
 def with_surrogates(docs: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:

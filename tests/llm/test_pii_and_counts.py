@@ -36,6 +36,16 @@ def test_surrogates_keep_form_and_identity(rows):
     assert with_surrogates(rows([], DOCS)).collect() == []
 
 
+def test_keys_are_replaced_in_either_case(rows):
+    # A key made up for the test.
+    key = "04dbebab91ab85687d33eeaaf9ac699e1188f962"
+    texts = [f'token = "{key}"', f'TOKEN = "{key.upper()}"', f"{key[:20].upper()}{key[20:]}"]
+    got = {r.doc_id: r for r in with_surrogates(rows(list(enumerate(texts)), DOCS), "k").collect()}
+    lower, upper = (re.fullmatch(p, got[i].text)[1] for i, p in enumerate(['token = "([0-9a-f]{40})"', 'TOKEN = "([0-9A-F]{40})"']))
+    assert lower != key and upper == lower.upper() and got[2].text.lower() == lower
+    assert [got[i].n_replaced for i in range(3)] == [1, 1, 1]
+
+
 def test_crowded_draws_end_in_distinct_surrogates(rows):
     values = [("given", f"Name{i}", "latin female") for i in range(400)] + [("email", f"a@host{i}.com", "") for i in range(300)] + [("number", str(i), "") for i in range(10_000, 10_300)]
     got = surrogate_table(rows(values, "kind string, value string, trait string"), "k").collect()
