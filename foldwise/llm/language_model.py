@@ -29,7 +29,7 @@ FOLDS = 10
 HELD_OUT = 0
 DELETED = 1
 #: Bytes of text in a block, and n-grams that one counting task takes on average.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 RANGE_GRAMS = 1 << 20
 _START, _END = np.uint64(0x5B0B1E55), np.uint64(0xE4D0F7E7)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -38,12 +38,17 @@ BUCKETS = 20
 #: Ratios of probabilities are told apart by quarters of a power of two when weights are learned.
 _STEPS = 4
 _NEVER = -(1 << 15)
+#: Bits that tell longer n-grams apart beyond those that number them all: one in four million shares its counts.
+_SPARE_BITS = 22
 
 
 class BlockGrams:
-    """The n-grams of a block of texts: distinct ones per order, and which of them each word ends."""
+    """The n-grams of a block of texts: distinct ones per order, and which of them each word ends.
 
-    def __init__(self, table: pa.Table, order: int):
+    ``widths`` has the bits of an n-gram's number for each order from one on.
+    """
+
+    def __init__(self, table: pa.Table, widths: list[int]):
         words = [w for batch in table.to_batches() for w in documents_words(batch)]
         self.lengths = np.array([len(w) + 2 for w in words], np.int64)
         ends = np.cumsum(self.lengths)
@@ -55,11 +60,11 @@ class BlockGrams:
         #: Per order and symbol: the position of the n-gram that ends there; -1 where the text is too short.
         self.ending: list[np.ndarray] = []
         grams = symbols
-        for n in range(1, order + 1):
+        for n, width in enumerate(widths, 1):
             if n > 1:
                 grams = np.append(np.uint64(0), mix(grams[:-1] * _BASE + symbols[1:]))[: len(symbols)]
             whole = self.place >= n - 1
-            distinct, at = np.unique(grams[whole], return_inverse=True)
+            distinct, at = np.unique(grams[whole] >> np.uint64(64 - width), return_inverse=True)
             ending = np.full(len(symbols), -1, np.int64)
             ending[whole] = at
             self.distinct.append(distinct)
@@ -75,15 +80,15 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def _list_grams(order: int, bits: int):
+def _list_grams(widths: list[int], bits: int):
     """Per block, order and range of n-grams: the distinct ones in ascending order, and how often each occurs."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        block = BlockGrams(table, order)
+        block = BlockGrams(table, widths)
         rows = []
-        for n, (grams, ending) in enumerate(zip(block.distinct, block.ending), 1):
+        for n, (grams, ending, width) in enumerate(zip(block.distinct, block.ending, widths), 1):
             counts = np.bincount(ending[ending >= 0], minlength=len(grams)).astype(np.uint32)
-            spans = (grams >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(grams), np.int64)
+            spans = (grams >> np.uint64(width - bits)).astype(np.int64) if bits else np.zeros(len(grams), np.int64)
             starts = np.flatnonzero(np.append(True, np.diff(spans))[: len(spans)])
             for a, b in zip(starts, np.append(starts[1:], len(grams))):
                 steps = np.diff(grams[a:b], prepend=np.uint64(0))
@@ -125,17 +130,17 @@ def _count_grams(key: tuple, table: pa.Table) -> pa.Table:
 class Words:
     """Per predicted word of a block: its own count, and per order above one its frequency after its context."""
 
-    def __init__(self, docs: pa.Table, counted: pa.Table, order: int, deleted: bool = False):
-        self.block = BlockGrams(docs, order)
+    def __init__(self, docs: pa.Table, counted: pa.Table, widths: list[int], deleted: bool = False):
+        self.block = BlockGrams(docs, widths)
         counted = counted.sort_by([("n", "ascending"), ("span", "ascending")])
-        seen: list[list[np.ndarray]] = [[] for _ in range(order)]
+        seen: list[list[np.ndarray]] = [[] for _ in widths]
         for n, all_, part in zip(*(counted.column(c).to_pylist() for c in ("n", "seen", "deleted"))):
             seen[n - 1].append(_unpacked(all_, np.int64) - (_unpacked(part, np.int64) if deleted else 0))
         counts = [np.append(np.concatenate([*s, np.zeros(0, np.int64)]), 0) for s in seen]
         at = np.flatnonzero(self.block.place > 0)
         self.count = counts[0][self.block.ending[0][at]]
         self.frequency, self.bucket = [], np.zeros(len(at), np.int64)
-        for n in range(2, order + 1):
+        for n in range(2, len(widths) + 1):
             context = counts[n - 2][self.block.ending[n - 2][at - 1]]
             self.frequency.append(counts[n - 1][self.block.ending[n - 1][at]] / np.maximum(context, 1))
             level = np.minimum(np.frexp(context.astype(np.float64))[1], BUCKETS - 1)
@@ -147,11 +152,11 @@ def smoothed(count: np.ndarray, tokens: int, distinct: int) -> np.ndarray:
     return (count + 0.1) / (tokens + 0.1 * (distinct + 1))
 
 
-def _ratios(order: int, tokens: int, distinct: int):
+def _ratios(widths: list[int], tokens: int, distinct: int):
     """How many deleted words have the same context bucket and the same frequencies relative to the smoothed one."""
 
     def run(key: tuple, docs: pa.Table, counted: pa.Table) -> pa.Table:
-        words = Words(docs, counted, order, deleted=True)
+        words = Words(docs, counted, widths, deleted=True)
         base = smoothed(words.count, tokens, distinct)
         columns = [words.bucket]
         for f in words.frequency:
@@ -186,11 +191,11 @@ def mixture_weights(bucket: np.ndarray, ratios: np.ndarray, events: np.ndarray,
     return weights
 
 
-def _score(order: int, tokens: int, distinct: int, weights: np.ndarray):
+def _score(widths: list[int], tokens: int, distinct: int, weights: np.ndarray):
     def run(key: tuple, docs: pa.Table, counted: pa.Table) -> pa.Table:
         if not docs.num_rows:
             return _SCORED.empty_table()
-        words = Words(docs, counted, order)
+        words = Words(docs, counted, widths)
         base = smoothed(words.count, tokens, distinct)
         weight = weights[words.bucket]
         mixed = weight[:, 0] * base
@@ -228,24 +233,25 @@ def language_scores(documents: DataFrame, order: int = ORDER) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(size / BLOCK_BYTES / FOLDS)
     bits = max(0, math.ceil(math.log2(max(1, size / 8 / RANGE_GRAMS))))
+    widths = [64] + [min(64, max(1, int(size / 4)).bit_length() + _SPARE_BITS)] * (order - 1)
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS, F.lit(FOLDS - 1))
     docs = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         "text",
         (F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, blocks))) * FOLDS + fold).cast("long").alias("block"),
     )
-    asked = docs.groupBy("block").applyInArrow(_list_grams(order, bits), _ddl(_ASKED))
+    asked = docs.groupBy("block").applyInArrow(_list_grams(widths, bits), _ddl(_ASKED))
     counted = write_table(asked.groupBy("n", "span").applyInArrow(_count_grams, _ddl(_COUNTED)), f"{folder}/counts")
     totals = counted.where("n = 1").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("distinct", "occurrences", "kept")]).first()
     distinct, tokens, kept = totals
 
     answers = counted.select("n", "span", "block", "seen", "deleted")
     parts = [t.where(F.col("block") % FOLDS == DELETED).groupBy("block") for t in (docs, answers)]
-    found = parts[0].cogroup(parts[1]).applyInArrow(_ratios(order, kept, distinct), "bucket long, levels array<long>, events long")
+    found = parts[0].cogroup(parts[1]).applyInArrow(_ratios(widths, kept, distinct), "bucket long, levels array<long>, events long")
     events = found.groupBy("bucket", "levels").agg(F.sum("events").alias("events")).toArrow()
     levels = np.array(events.column("levels").to_pylist(), np.float64).reshape(-1, order - 1)
     weights = mixture_weights(events.column("bucket").to_numpy(), np.where(levels == _NEVER, 0, 2 ** (levels / _STEPS)), events.column("events").to_numpy(), order)
-    return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(order, tokens, distinct, weights), _ddl(_SCORED))
+    return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(widths, tokens, distinct, weights), _ddl(_SCORED))
 
 
 def _ddl(schema: pa.Schema) -> str:
