@@ -13,12 +13,14 @@ to the blocks that asked for them.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm.memory import give_back
 from foldwise.llm.words import documents_words, mix
 from foldwise.session import new_output_dir, write_table
 from foldwise.sources.tables import table_path
@@ -43,32 +45,30 @@ _SPARE_BITS = 22
 
 
 class BlockGrams:
-    """The n-grams of a block of texts: distinct ones per order, and which of them each word ends.
+    """The words of a block of texts, each text between a start and an end, and the n-grams that end at each.
 
     ``widths`` has the bits of an n-gram's number for each order from one on.
     """
 
     def __init__(self, table: pa.Table, widths: list[int]):
+        self.widths = widths
         words = [w for batch in table.to_batches() for w in documents_words(batch)]
         self.lengths = np.array([len(w) + 2 for w in words], np.int64)
         ends = np.cumsum(self.lengths)
-        symbols = np.empty(ends[-1] if len(ends) else 0, np.uint64)
-        self.place = np.arange(len(symbols)) - np.repeat(ends - self.lengths, self.lengths)
-        symbols[ends - self.lengths], symbols[ends - 1] = _START, _END
-        symbols[(self.place > 0) & (self.place < np.repeat(self.lengths, self.lengths) - 1)] = np.concatenate([*words, np.zeros(0, np.uint64)])
-        self.distinct: list[np.ndarray] = []
-        #: Per order and symbol: the position of the n-gram that ends there; -1 where the text is too short.
-        self.ending: list[np.ndarray] = []
-        grams = symbols
-        for n, width in enumerate(widths, 1):
+        self.symbols = np.empty(ends[-1] if len(ends) else 0, np.uint64)
+        for w, end in zip(words, ends.tolist()):
+            self.symbols[end - len(w) - 1 : end - 1] = w
+        self.symbols[ends - self.lengths], self.symbols[ends - 1] = _START, _END
+        self.place = np.arange(len(self.symbols)) - np.repeat(ends - self.lengths, self.lengths)
+
+    def orders(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per order: where an n-gram ends that lies within its text, and the numbers of those n-grams."""
+        grams = self.symbols
+        for n, width in enumerate(self.widths, 1):
             if n > 1:
-                grams = np.append(np.uint64(0), mix(grams[:-1] * _BASE + symbols[1:]))[: len(symbols)]
-            whole = self.place >= n - 1
-            distinct, at = np.unique(grams[whole] >> np.uint64(64 - width), return_inverse=True)
-            ending = np.full(len(symbols), -1, np.int64)
-            ending[whole] = at
-            self.distinct.append(distinct)
-            self.ending.append(ending)
+                grams = np.append(np.uint64(0), mix(grams[:-1] * _BASE + self.symbols[1:]))[: len(self.symbols)]
+            at = np.flatnonzero(self.place >= n - 1)
+            yield n, at, grams[at] >> np.uint64(64 - width)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -84,16 +84,17 @@ def _list_grams(widths: list[int], bits: int):
     """Per block, order and range of n-grams: the distinct ones in ascending order, and how often each occurs."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        block = BlockGrams(table, widths)
         rows = []
-        for n, (grams, ending, width) in enumerate(zip(block.distinct, block.ending, widths), 1):
-            counts = np.bincount(ending[ending >= 0], minlength=len(grams)).astype(np.uint32)
-            spans = (grams >> np.uint64(width - bits)).astype(np.int64) if bits else np.zeros(len(grams), np.int64)
+        for n, _, numbers in BlockGrams(table, widths).orders():
+            grams, counts = np.unique(numbers, return_counts=True)
+            counts = counts.astype(np.uint32)
+            spans = (grams >> np.uint64(widths[n - 1] - bits)).astype(np.int64) if bits else np.zeros(len(grams), np.int64)
             starts = np.flatnonzero(np.append(True, np.diff(spans))[: len(spans)])
             for a, b in zip(starts, np.append(starts[1:], len(grams))):
                 steps = np.diff(grams[a:b], prepend=np.uint64(0))
                 rows.append((n, int(spans[a]), key[0].as_py(), _packed(steps), _packed(counts[a:b])))
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ASKED.types)], schema=_ASKED) if rows else _ASKED.empty_table()
+        give_back()
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ASKED.types)], schema=_ASKED)
 
     return run
 
@@ -122,6 +123,7 @@ def _count_grams(key: tuple, table: pa.Table) -> pa.Table:
         (_packed(seen[at[a:b]]), _packed(deleted[at[a:b]]) if block % FOLDS == DELETED else None) for block, a, b in zip(blocks, bounds, bounds[1:])
     ]
     first = [int(words.sum()), int(seen[words].sum()), int((seen - deleted)[words].sum())]
+    give_back()
     sums = [pa.array([v] + [0] * (len(blocks) - 1), pa.int64()) for v in first]
     back = [pa.array(c, pa.binary()) for c in zip(*rows)]
     return pa.Table.from_arrays([*[table.column(c) for c in ("n", "span", "block")], *back, *sums], schema=_COUNTED)
@@ -133,18 +135,22 @@ class Words:
     def __init__(self, docs: pa.Table, counted: pa.Table, widths: list[int], deleted: bool = False):
         self.block = BlockGrams(docs, widths)
         counted = counted.sort_by([("n", "ascending"), ("span", "ascending")])
-        seen: list[list[np.ndarray]] = [[] for _ in widths]
-        for n, all_, part in zip(*(counted.column(c).to_pylist() for c in ("n", "seen", "deleted"))):
-            seen[n - 1].append(_unpacked(all_, np.int64) - (_unpacked(part, np.int64) if deleted else 0))
-        counts = [np.append(np.concatenate([*s, np.zeros(0, np.int64)]), 0) for s in seen]
-        at = np.flatnonzero(self.block.place > 0)
-        self.count = counts[0][self.block.ending[0][at]]
-        self.frequency, self.bucket = [], np.zeros(len(at), np.int64)
-        for n in range(2, len(widths) + 1):
-            context = counts[n - 2][self.block.ending[n - 2][at - 1]]
-            self.frequency.append(counts[n - 1][self.block.ending[n - 1][at]] / np.maximum(context, 1))
-            level = np.minimum(np.frexp(context.astype(np.float64))[1], BUCKETS - 1)
-            self.bucket = self.bucket * BUCKETS + level
+        answers: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in widths]
+        for n, seen, part in zip(*(counted.column(c) for c in ("n", "seen", "deleted"))):
+            answers[n.as_py() - 1].append(_unpacked(seen.as_buffer(), np.int64) - (_unpacked(part.as_buffer(), np.int64) if deleted else 0))
+        word = np.flatnonzero(self.block.place > 0)
+        self.frequency, self.bucket = [], np.zeros(len(word), np.int64)
+        before = np.zeros(0, np.int64)
+        for n, at, numbers in self.block.orders():
+            counts = np.zeros(len(self.block.place), np.int64)
+            counts[at] = np.concatenate(answers[n - 1])[np.unique(numbers, return_inverse=True)[1]]
+            if n == 1:
+                self.count = counts[word]
+            else:
+                context = before[word - 1]
+                self.frequency.append(counts[word] / np.maximum(context, 1))
+                self.bucket = self.bucket * BUCKETS + np.minimum(np.frexp(context.astype(np.float64))[1], BUCKETS - 1)
+            before = counts
 
 
 def smoothed(count: np.ndarray, tokens: int, distinct: int) -> np.ndarray:
@@ -201,6 +207,7 @@ def _score(widths: list[int], tokens: int, distinct: int, weights: np.ndarray):
         mixed = weight[:, 0] * base
         for n, f in enumerate(words.frequency, 1):
             mixed += weight[:, n] * f
+        give_back()
         sizes = words.block.lengths - 1
         starts = np.cumsum(sizes) - sizes
         known, plain, score = (np.add.reduceat(v, starts) for v in ((words.count > 0).astype(np.int64), np.log10(base), np.log10(mixed)))
