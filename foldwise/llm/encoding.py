@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from foldwise.llm.words import SPACE, buffer_of, text_chunks, word_hashes
 
 KNOWN_UNITS = 1_500_000
+BATCH_TEXTS = 8192
 _WIDE_SPACE = r"[\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 _KIND = np.zeros(256, np.uint8)
@@ -54,9 +55,13 @@ class UnitEncoder:
         self.pool = np.zeros(0, np.uint32)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())), sizes
+        # What the tokenizer returns holds far more than the ids, so only a few thousand texts go in at a time.
+        ids, sizes = [np.zeros(0, np.uint32)], []
+        for at in range(0, len(texts), BATCH_TEXTS):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at : at + BATCH_TEXTS], add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        return np.concatenate(ids), np.array(sizes, np.int64)
 
     def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         if len(self.hashes) + len(hashes) > KNOWN_UNITS:

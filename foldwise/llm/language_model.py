@@ -38,8 +38,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Context counts in one bucket share a power of two; the last bucket is open.
 BUCKETS = 20
 #: Ratios of probabilities are told apart by quarters of a power of two when weights are learned.
-_STEPS = 4
-_NEVER = -(1 << 15)
+_STEPS, _LEVELS = 4, 1024
 #: Bits that tell longer n-grams apart beyond those that number them all: one in four million shares its counts.
 _SPARE_BITS = 22
 
@@ -73,11 +72,14 @@ class BlockGrams:
 
 def _packed(values: np.ndarray) -> bytes:
     """Integers byte plane by byte plane, which compresses well when most are small."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return planes.size.to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+def _unpacked(data: pa.BinaryScalar, kind: type) -> np.ndarray:
+    data = data.as_buffer()
+    planes = pa.decompress(data.slice(8), int.from_bytes(data.slice(0, 8), "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _list_grams(widths: list[int], bits: int):
@@ -111,8 +113,8 @@ def _count_grams(key: tuple, table: pa.Table) -> pa.Table:
     ``deleted`` is what the block set aside for the weights holds of each count.  The range's distinct
     n-grams and their occurrences, all and without the deleted part, stand in its first row.
     """
-    listed = [np.cumsum(_unpacked(g.as_py(), np.uint64), dtype=np.uint64) for g in table.column("grams")]
-    counts = np.concatenate([_unpacked(c.as_py(), np.uint32) for c in table.column("counts")]).astype(np.int64)
+    listed = [np.cumsum(_unpacked(g, np.uint64), dtype=np.uint64) for g in table.column("grams")]
+    counts = np.concatenate([_unpacked(c, np.uint32) for c in table.column("counts")]).astype(np.int64)
     blocks, sizes = table.column("block").to_numpy(), np.array([len(g) for g in listed])
     distinct, at = np.unique(np.concatenate(listed), return_inverse=True)
     fold = np.repeat(blocks % FOLDS, sizes)
@@ -137,7 +139,7 @@ class Words:
         counted = counted.sort_by([("n", "ascending"), ("span", "ascending")])
         answers: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in widths]
         for n, seen, part in zip(*(counted.column(c) for c in ("n", "seen", "deleted"))):
-            answers[n.as_py() - 1].append(_unpacked(seen.as_buffer(), np.int64) - (_unpacked(part.as_buffer(), np.int64) if deleted else 0))
+            answers[n.as_py() - 1].append(_unpacked(seen, np.int64) - (_unpacked(part, np.int64) if deleted else 0))
         word = np.flatnonzero(self.block.place > 0)
         self.frequency, self.bucket = [], np.zeros(len(word), np.int64)
         before = np.zeros(0, np.int64)
@@ -159,21 +161,35 @@ def smoothed(count: np.ndarray, tokens: int, distinct: int) -> np.ndarray:
 
 
 def _ratios(widths: list[int], tokens: int, distinct: int):
-    """How many deleted words have the same context bucket and the same frequencies relative to the smoothed one."""
+    """How many deleted words have the same context bucket and the same frequencies relative to the smoothed one.
+
+    A ``situation`` holds the bucket, then a level for each frequency; level 0 stands for none.
+    """
 
     def run(key: tuple, docs: pa.Table, counted: pa.Table) -> pa.Table:
         words = Words(docs, counted, widths, deleted=True)
         base = smoothed(words.count, tokens, distinct)
-        columns = [words.bucket]
+        situation = words.bucket
         for f in words.frequency:
-            with np.errstate(divide="ignore"):
-                columns.append(np.where(f > 0, np.round(_STEPS * np.log2(np.where(f > 0, f, 1) / base)), _NEVER).astype(np.int64))
-        rows, events = np.unique(np.stack(columns, axis=1), axis=0, return_counts=True)
-        return pa.table({"bucket": rows[:, 0], "levels": pa.array(rows[:, 1:].tolist(), pa.list_(pa.int64())), "events": events})
+            level = np.round(_STEPS * np.log2(np.where(f > 0, f, 1) / base)).astype(np.int64) + _LEVELS // 2
+            situation = situation * _LEVELS + np.where(f > 0, np.clip(level, 1, _LEVELS - 1), 0)
+        situations, events = np.unique(situation, return_counts=True)
+        del words
+        give_back()
+        return pa.table({"situation": situations, "events": events})
 
     return run
 
 
+def learned_weights(situation: np.ndarray, events: np.ndarray, order: int) -> np.ndarray:
+    """The mixture weights that suit the counted situations best."""
+    ratios = np.zeros((len(situation), order - 1))
+    for n in range(order - 2, -1, -1):
+        situation, level = np.divmod(situation, _LEVELS)
+        ratios[:, n] = np.where(level > 0, 2.0 ** ((level - _LEVELS // 2) / _STEPS), 0)
+    return mixture_weights(situation, ratios, events, order)
+
+
 def mixture_weights(bucket: np.ndarray, ratios: np.ndarray, events: np.ndarray, order: int, rounds: int = 200) -> np.ndarray:
     """Weights per context bucket that make the events likeliest, by expectation-maximisation.
 
@@ -254,10 +270,9 @@ def language_scores(documents: DataFrame, order: int = ORDER) -> DataFrame:
 
     answers = counted.select("n", "span", "block", "seen", "deleted")
     parts = [t.where(F.col("block") % FOLDS == DELETED).groupBy("block") for t in (docs, answers)]
-    found = parts[0].cogroup(parts[1]).applyInArrow(_ratios(widths, kept, distinct), "bucket long, levels array<long>, events long")
-    events = found.groupBy("bucket", "levels").agg(F.sum("events").alias("events")).toArrow()
-    levels = np.array(events.column("levels").to_pylist(), np.float64).reshape(-1, order - 1)
-    weights = mixture_weights(events.column("bucket").to_numpy(), np.where(levels == _NEVER, 0, 2 ** (levels / _STEPS)), events.column("events").to_numpy(), order)
+    found = parts[0].cogroup(parts[1]).applyInArrow(_ratios(widths, kept, distinct), "situation long, events long")
+    events = found.groupBy("situation").agg(F.sum("events").alias("events")).toArrow()
+    weights = learned_weights(events.column("situation").to_numpy(), events.column("events").to_numpy(), order)
     return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(widths, tokens, distinct, weights), _ddl(_SCORED))
 
 

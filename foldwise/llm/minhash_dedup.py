@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.components import connected_components
+from foldwise.llm.memory import give_back
 from foldwise.llm.words import documents_words, mix, shingle_hashes
 from foldwise.session import new_output_dir, write_table
 from foldwise.sources.tables import table_path
@@ -32,7 +33,7 @@ MISSED = 4e-5
 #: Members of a band that one comparison task takes from each of two parts.
 PART_MEMBERS = 256
 _SHINGLE_COLUMNS = 4096
-_STEP_ELEMENTS = 100_000
+_STEP_ELEMENTS = 50_000
 _STEP_KEYS = mix(np.arange(SLOTS, dtype=np.uint64))
 
 
@@ -100,8 +101,10 @@ def _sketch(percent: int):
             keys = np.zeros(len(rows), np.uint64)
             for k in range(n_rows):
                 keys = mix(keys ^ rows[:, k])
-            offsets = np.arange(len(sets) + 1, dtype=np.int32) * n_bands
+            offsets = np.arange(len(sizes) + 1, dtype=np.int32) * n_bands
             bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.view(np.int64)))
+            del sets, rows
+            give_back()
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(names[:, 0]), pa.array(names[:, 1]), bands], ["doc_id", "n_shingles", "name_1", "name_2", "bands"])
 
     return run
@@ -111,6 +114,8 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         sets = [np.unique(shingle_hashes(w, SHINGLE_WORDS)).tobytes() for w in documents_words(batch)]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+        del sets
+        give_back()
 
 
 def _linked(percent: int):
@@ -122,6 +127,7 @@ def _linked(percent: int):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 ok.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
+            give_back()
 
     return keep
 
@@ -169,6 +175,8 @@ def _local_links(percent: int):
             if (roots == before).all():
                 break
         hit = roots != ids
+        del both, linked, held, i, j
+        give_back()
         return pa.table({"a": roots[hit], "b": ids[hit]})
 
     return run
@@ -236,8 +244,8 @@ def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     repeated = not kept.where("repeated").isEmpty()
     chosen = docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
     if repeated:
-        first = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("text")
-        chosen = chosen.withColumn("__row", F.row_number().over(first)).where("__row = 1").drop("__row")
+        first = Window.partitionBy("doc.doc_id", F.xxhash64("doc.text")).orderBy("doc.text")
+        chosen = chosen.select(F.struct(*docs.columns).alias("doc")).withColumn("row", F.row_number().over(first)).where("row = 1").select("doc.*")
     return chosen.unionByName(docs.where("doc_id is null"))
 
 

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.encoding import encoder
+from foldwise.llm.memory import give_back
 from foldwise.session import new_output_dir, write_table
 from foldwise.sources.tables import table_path
 
@@ -149,8 +150,11 @@ def _segments(tokenizer_json: str, end_id: int, ordered: bool = False):
                 if sum(map(len, ids)) >= SEGMENT_IDS:
                     yield segment()
                     names, ids, sizes, number = [], [], [], number + 1
+                    give_back()
         if names:
             yield segment()
+        del coder, names, ids, sizes
+        give_back()
 
     return run
 

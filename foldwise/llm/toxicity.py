@@ -15,12 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.labels import held_out, learnable_labels
+from foldwise.llm.memory import give_back
 from foldwise.llm.words import SPACE, buffer_of, text_chunks, word_hashes, word_spans
 from foldwise.session import new_output_dir, write_table
 from foldwise.sources.tables import table_path
@@ -100,8 +100,11 @@ def learn_lexicons(docs: DataFrame, labels: DataFrame) -> list[np.ndarray]:
     return [np.array([r.word for r in words if (r.clean == 0) == only], np.int64).view(np.uint64) for only in (True, False)]
 
 
-def _votes(learned: list[np.ndarray]):
-    """Per row: the voters that say yes as bits, and the words each lexicon found, up to 3."""
+def _votes(learned: list[np.ndarray], kept: str):
+    """Per row: the column ``kept``, the voters that say yes as bits, and the words each lexicon found, up to 3.
+
+    The text is a column, or a field of ``kept``.
+    """
     fixed = [_hashes(words.split()) for words in LEXICON.values()]
     known = np.concatenate(fixed)
     lexicons = [*fixed, *(w[~np.isin(w, known)] for w in learned)]
@@ -112,7 +115,8 @@ def _votes(learned: list[np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             votes, found = [], []
-            for hashes, first in _texts_words(batch):
+            text = batch.column("text") if "text" in batch.schema.names else pc.struct_field(batch.column(kept), "text")
+            for hashes, first in _texts_words(pa.RecordBatch.from_arrays([text], ["text"])):
                 at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
                 hits = np.flatnonzero(words[at] == hashes)
                 word, row = at[hits], np.searchsorted(first, hits, "right") - 1
@@ -128,7 +132,8 @@ def _votes(learned: list[np.ndarray]):
                     says = np.concatenate([counts > 0, patterns])
                     votes.append(int(says @ (1 << np.arange(len(says)))))
                     found.append(np.minimum(counts, 3).tolist())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(votes, pa.int32()), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "votes", "found"])
+            yield pa.RecordBatch.from_arrays([batch.column(kept), pa.array(votes, pa.int32()), pa.array(found, pa.list_(pa.int32()))], [kept, "votes", "found"])
+            give_back()
 
     return run
 
@@ -191,18 +196,23 @@ class LabelModel:
         return np.maximum(*found)
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """Per row of ``docs(doc_id, text)``: ``doc_id, held_out, score, predicted``.
+def _features() -> list[Column]:
+    """What the classifier sees of a row's ``votes`` and ``found``; a text without any hit has an empty ``found``."""
+    found = [F.coalesce(F.get("found", F.lit(k)), F.lit(0)) for k in range(len(LEXICONS))]
+    return [c.cast("double") for c in (*found, *(F.getbit("votes", F.lit(v)) for v in range(len(LEXICONS), len(VOTERS))))]
+
+
+def _fit(docs: DataFrame, labels: DataFrame) -> tuple[list[np.ndarray], DataFrame, Column]:
+    """The learned lexicons, the votes on every row of ``docs``, and the score as a column of votes."""
+    # Tasks import this module too, and have no use for the classifier's library.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
 
-    ``score`` is the probability that the text is toxic, ``predicted`` is 1 where it reaches ``threshold``.
-    ``labels(doc_id, toxic)`` are learned from only where their id is not held out; none are needed.  Null,
-    empty and wordless texts get the score of a text without any hit.  Repeated rows are scored each; extra
-    columns are ignored.
-    """
     spark = docs.sparkSession
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = learnable_labels(labels, "toxic")
-    voted = write_table(source.mapInArrow(_votes(learn_lexicons(source, known)), "doc_id long, votes int, found array<int>"), new_output_dir(spark, "toxicity"))
+    learned = learn_lexicons(source, known)
+    voted = write_table(source.mapInArrow(_votes(learned, "doc_id"), "doc_id long, votes int, found array<int>"), new_output_dir(spark, "toxicity"))
     counts = voted.join(known, "doc_id", "left").groupBy("votes", "label").count().collect()
     patterns = np.array(sorted({r.votes for r in counts} | {0}))
     at = {p: i for i, p in enumerate(patterns.tolist())}
@@ -212,32 +222,41 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3)
     model = LabelModel(len(VOTERS)).fit(patterns, seen[:, 2], seen[:, :2])
 
     truth = spark.createDataFrame([(int(p), float(q)) for p, q in zip(patterns, model.posterior)], "votes int, posterior double")
-    found = F.when(F.size("found") > 0, F.col("found")).otherwise(F.array(*[F.lit(0)] * len(LEXICONS)))
-    bits = F.array(*[F.getbit("votes", F.lit(v)).cast("int") for v in range(len(LEXICONS), len(VOTERS))])
     shapes = voted.groupBy("votes", "found").agg(F.count("*").alias("n")).join(truth, "votes")
-    shapes = shapes.select("votes", "found", "n", "posterior", array_to_vector(F.concat(found, bits).cast("array<double>")).alias("features")).persist()
+    shapes = write_table(shapes.select("n", "posterior", F.array(*_features()).alias("features")), new_output_dir(spark, "toxicity_shapes"))
     if shapes.isEmpty():
-        return voted.select("doc_id", held_out().alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+        return learned, voted, F.lit(0.0)
+    shapes = shapes.withColumn("features", array_to_vector("features"))
     sides = [shapes.select("features", F.lit(float(y)).alias("label"), (F.col("n") * p).alias("weight")) for y, p in ((1, F.col("posterior")), (0, 1 - F.col("posterior")))]
     classifier = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=60).fit(sides[0].unionByName(sides[1]))
-    scores = classifier.transform(shapes).select("votes", "found", vector_to_array("probability")[1].alias("score"))
-    # Most texts have no hit and share one score; joined by value they would all meet in one task.
-    plain = scores.where("votes = 0").first()
-    hit = voted.where("votes > 0").join(scores, ["votes", "found"]).select("doc_id", "score")
-    scored = hit.unionByName(voted.where("votes = 0").select("doc_id", F.lit(plain.score if plain else 0.0).alias("score")))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    margin = F.lit(float(classifier.intercept))
+    for weight, feature in zip(classifier.coefficients.toArray().tolist(), _features()):
+        margin = margin + F.lit(weight) * feature
+    return learned, voted, 1 / (1 + F.exp(-margin))
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """Per row of ``docs(doc_id, text)``: ``doc_id, held_out, score, predicted``.
+
+    ``score`` is the probability that the text is toxic, ``predicted`` is 1 where it reaches ``threshold``.
+    ``labels(doc_id, toxic)`` are learned from only where their id is not held out; none are needed.  Null,
+    empty and wordless texts get the score of a text without any hit.  Repeated rows are scored each; extra
+    columns are ignored.
+    """
+    _, voted, score = _fit(docs, labels)
+    return voted.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs``, all columns kept, whose text is not scored as toxic.
 
-    A document whose id is repeated goes if any of its texts is toxic; rows without an id stay only if clean.
+    Every row is judged by its own text, so rows may repeat or lack an id; null, empty and wordless texts have
+    no hit and stay.
     """
-    # Without an id, a text's own hash tells which row was scored.
-    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    scores = toxicity_scores(docs.withColumn("doc_id", key), labels, threshold)
-    toxic = scores.where("predicted = 1").select(F.col("doc_id").alias("__key")).distinct()
-    return docs.withColumn("__key", key).join(toxic, "__key", "left_anti").select(*docs.columns)
+    learned, _, score = _fit(docs, labels)
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))
+    voted = whole.mapInArrow(_votes(learned, "doc"), whole.schema.add("votes", "int").add("found", "array<int>"))
+    return voted.where(score < threshold).select("doc.*")
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
