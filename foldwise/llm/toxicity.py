@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from foldwise.llm.labels import held_out, learnable_labels
 from foldwise.llm.memory import give_back
@@ -255,7 +256,8 @@ def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     """
     learned, _, score = _fit(docs, labels)
     whole = docs.select(F.struct(*docs.columns).alias("doc"))
-    voted = whole.mapInArrow(_votes(learned, "doc"), whole.schema.add("votes", "int").add("found", "array<int>"))
+    schema = T.StructType([whole.schema["doc"], T.StructField("votes", T.IntegerType()), T.StructField("found", T.ArrayType(T.IntegerType()))])
+    voted = whole.mapInArrow(_votes(learned, "doc"), schema)
     return voted.where(score < threshold).select("doc.*")
 
 

@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 
 from foldwise.llm.quality import LineField, quality_scores
-from foldwise.llm.toxicity import LabelModel, toxicity_scores
+from foldwise.llm.toxicity import LabelModel, toxicity_scores, without_toxic
 
 DOCS = "doc_id long, text string, score int"
 
@@ -43,3 +43,16 @@ def test_held_out_documents_are_told_apart_and_every_row_is_scored(rows):
         assert sum(r.predicted == truth(r.doc_id) for r in held) > 0.95 * len(held), column
         assert score(rows([], DOCS), labels).collect() == []
         assert len(score(rows(odd, DOCS), labels.where("false")).collect()) == len(odd)
+
+
+def test_toxic_rows_go_by_their_own_text(rows):
+    """The insults are made up for the test."""
+    toxic, clean = "You idiot, you pathetic clown. You are scum.", "A quiet morning by the sea."
+    data = [(i, toxic if i % 4 == 0 else clean, "web") for i in range(200)]
+    odd = [(None, None, "a"), (None, toxic, "b"), (None, clean, None), (42, toxic, "c"), (42, clean, "d"), (1, "", "e"), (3, clean * 20_000, "f"), (3, clean * 20_000 + toxic * 9, "g")]
+    labels = rows([(i, int(i % 4 == 0)) for i in range(0, 200, 2)], "doc_id long, toxic int")
+    docs = rows(data + odd, "doc_id long, text string, votes string")
+    kept = without_toxic(docs, labels)
+    assert kept.schema == docs.schema
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in docs.collect() if toxic not in (r.text or ""))
+    assert without_toxic(docs.where("false"), labels).collect() == []
