@@ -26,6 +26,9 @@ PRIOR_WORDS = 200
 #: What a tag takes from a run, in words; markup of the article itself is no sign of its end.
 TAG_COST, TAG_COST_IN_ARTICLE = 0.1, 0.001
 
+#: Score of a word outside the article that a page marks.
+_OUTSIDE = -1.0
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|select|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
@@ -34,6 +37,7 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_WORD = re.compile("[a-z0-9]+")
 _INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ARTICLE = frozenset(["article", "main"])
@@ -46,21 +50,31 @@ _ASIDE_NAMES = frozenset(
 )
 #: Those that surround an article; the others may stand amid its text.
 _FRAME = frozenset("nav footer menu header breadcrumb breadcrumbs comment comments contentinfo disqus navbar navigation replies sidebar toolbar".split())
+#: Words that make a name tell what a page has or is about, as in "no-sidebar" or "category-social".
+_ABOUT = frozenset("no not has with without category tag topic".split())
 _MARKED = re.compile(r"<(article|main)\b", re.I)
 
 
 def _keys(name: str, attrs: str) -> list[str]:
-    """An element's own name, and one key for each word of its class, id and role."""
-    keys = [] if name in ("div", "section", "html", "body", "p", "td", "tr", "table", "tbody") or name in _ARTICLE else [name]
+    """An element's own name, and one key for each name in its class, id and role; names of the whole page say nothing."""
+    if name in ("html", "body"):
+        return []
+    keys = [] if name in ("div", "section", "p", "td", "tr", "table", "tbody") or name in _ARTICLE else [name]
     for _, *values in _ATTRIBUTE.findall(attrs) if attrs else []:
-        keys += [f".{w}" for w in re.split(r"[^a-z0-9]+", "".join(values).lower()) if w]
+        keys += [f".{w}" for w in "".join(values).lower().split()]
     return keys
 
 
 def _prior(key: str, in_article: bool = False) -> float:
     if key == "header":
         return 0 if in_article else PRIOR_WORDS
-    return PRIOR_WORDS if key in _ASIDE_ELEMENTS or key[:1] == "." and key[1:] in _ASIDE_NAMES else 0
+    return PRIOR_WORDS if key in _ASIDE_ELEMENTS or _states(key, _ASIDE_NAMES) else 0
+
+
+def _states(key: str, purposes: frozenset[str]) -> bool:
+    """Whether a name begins or ends with the word for a purpose, as "site-header" and "comment-list" do."""
+    words = _WORD.findall(key) if key[:1] == "." else []
+    return bool(words) and (words[0] in purposes or words[-1] in purposes) and _ABOUT.isdisjoint(words)
 
 
 def _walk(page: str) -> Iterator[tuple[str, str, list[list[str]], bool]]:
@@ -133,22 +147,39 @@ def _word_score(open_keys: list[list[str]], weights: dict[str, float]) -> float:
 def _is_insert(open_keys: list[list[str]], weights: dict[str, float]) -> bool:
     """Whether the outermost element whose words score negative may stand amid an article, as adverts, notices and forms do."""
     outer = next(([k for k in keys if _word_score([[k]], weights) <= 0] for keys in open_keys if _word_score([keys], weights) <= 0), [])
-    return any(k.lstrip(".") not in _FRAME for k in outer)
+    return any(k not in _FRAME and not _states(k, _FRAME) for k in outer)
+
+
+def best_run(scores: list[float], costs: list[float]) -> tuple[int, int]:
+    """Start and end of the blocks whose scores, less the costs between them, have the largest sum; the first of equals.
+
+    The run is empty where no sum is positive.
+    """
+    best, span, total, start = 0.0, (0, 0), 0.0, 0
+    for i, (score, cost) in enumerate(zip(scores, costs)):
+        if total <= cost:
+            total, start = 0.0, i
+        else:
+            total -= cost
+        total += score
+        if total > best:
+            best, span = total, (start, i + 1)
+    return span
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The text blocks of the best run, joined by two newlines; empty without any positive run.
 
-    Elements inside the run whose words score negative (an advert amid the article) are left out; within a
-    marked article they do not count against the run.  On a page that marks none, such an element costs the run one
-    tag, so it cannot split the article; menus, footers and comments count in full, as the text beyond them is
+    Elements inside the run whose words score negative (an advert amid the article) are left out.  Where a page
+    marks its article, such elements do not count against the run, and words outside the article never belong to
+    it.  On a page that marks none, such an element costs the run one tag, so it cannot split the article; menus, footers and comments count in full, as the text beyond them is
     seldom the article's.
     """
     unmarked = not _MARKED.search(page or "")
     blocks: list[list] = [[[], 0.0, 0.0]]  # text pieces, score of the words, cost of the tags before them
     for kind, text, open_keys, inside in _walk(page or ""):
         if kind == "text":
-            score = _word_score(open_keys, weights)
+            score = _word_score(open_keys, weights) if unmarked or inside else _OUTSIDE
             free = inside or score < 0 and unmarked and _is_insert(open_keys, weights)
             blocks[-1][1] += (max(0.0, score) if free else score) * len(text.split())
             if score > 0:
@@ -161,15 +192,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
             # The end tag of an insert is outside it, and the only one that counts.
             if not (unmarked and _is_insert(open_keys, weights)):
                 blocks[-1][2] += TAG_COST_IN_ARTICLE if inside else TAG_COST
-    best, span, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (_, score, tags) in enumerate(blocks):
-        if total <= 0:
-            total, start = 0.0, i
-        else:
-            total -= tags
-        total += score
-        if total > best:
-            best, span = total, (start, i + 1)
+    span = best_run([score for _, score, _ in blocks], [tags for _, _, tags in blocks])
     texts = (" ".join(html.unescape("".join(pieces)).split()) for pieces, _, _ in blocks[slice(*span)])
     return "\n\n".join(t for t in texts if t)
 

@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates, with built-in DataFrame functions only.
 
 Every distinct detected value gets one surrogate, drawn from a keyed hash, so all its mentions stay the same
-person, card or address.  Surrogates keep the type and form of the value: digits stay digits in their places,
+person, card or address.  A name is detected by the title before it, and then replaced wherever the same text
+mentions it again.  Surrogates keep the type and form of the value: digits stay digits in their places,
 given names keep gender and script.  A draw that another value holds, or that is itself a detected value, is
 repeated with the next number until all surrogates differ; later draws of names and addresses are longer, so the
 supply never runs out.
@@ -28,7 +29,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: Every alternative begins at a boundary and has bounded parts, so long texts take time in proportion to their length.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}",
-    "secret": r"(?<![\p{L}\p{N}])(?=[0-9]{0,63}[a-fA-F])(?=[a-fA-F]{0,63}[0-9])[0-9a-fA-F]{32,64}(?![\p{L}\p{N}])",
+    "secret": r"(?<![\p{L}\p{N}])(?=[0-9]*+[a-fA-F])(?=[a-fA-F]*+[0-9])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",
     "ip": rf"(?<![\p{{L}}\p{{N}}.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\p{{L}}\p{{N}}]|\.\d)",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "phone": r"(?<![\p{L}\p{N}+(])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\p{L}\p{N}])",
@@ -37,6 +38,7 @@ PATTERNS = {
     "surname": rf"(?=\p{{Lu}})(?<= )(?<=(?<!\p{{L}}){_TITLE} (?:{_WORD} )?){_WORD}",
 }
 ANY = "|".join(PATTERNS.values())
+NAMES = f"{PATTERNS['given']}|{PATTERNS['surname']}"
 #: Quick tests of which every text with a match passes one; most texts pass none.
 HINTS = ["[0-9@]", rf"{_TITLE} \p{{Lu}}"]
 
@@ -60,7 +62,7 @@ SYLLABLES = {
 
 def _kind(value: Column) -> Column:
     found = F.when(value.contains("@"), "email").when(value.rlike(rf"^{_TITLE} "), "given").when(value.rlike(r"^\p{L}+$"), "surname")
-    found = found.when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip").when(value.rlike("^[0-9a-fA-F]{32,64}$") & value.rlike("[a-fA-F]"), "secret")
+    found = found.when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip").when(value.rlike("^[0-9a-fA-F]{32,}$") & value.rlike("[a-fA-F]"), "secret")
     return found.when(value.rlike("^[A-Z]{2}"), "iban").when(value.rlike(r"^[+(]|^\d{3}[.-]\d{3}[.-]"), "phone").otherwise("number")
 
 
@@ -92,7 +94,10 @@ def _reshaped(shape: Column, digits: Column, letters: Column) -> Column:
 def _draw(secret: str, attempt: int) -> Column:
     """The surrogate, in canonical form, of ``kind, value, trait`` at a given attempt."""
     kind, value = F.col("kind"), F.col("value")
-    h = F.sha2(F.concat_ws("\x1f", F.lit(secret), kind, value, F.lit(str(attempt))), 256)
+    seed = F.concat_ws("\x1f", F.lit(secret), kind, value, F.lit(str(attempt)), F.when(kind == "given", F.col("trait")))
+    h = F.sha2(seed, 256)
+    # A key may be longer than one hash.
+    long = F.array_join(F.transform(F.sequence(F.lit(0), F.floor(F.length(value) / 64).cast("int")), lambda i: F.sha2(F.concat(seed, i.cast("string")), 256)), "")
     digits, letters = F.translate(h, "abcdef", "012345"), F.translate(h, "0123456789abcdef", "aeioulmnrstbcdgp")
 
     def pick(words: str, at: int) -> Column:
@@ -116,26 +121,26 @@ def _draw(secret: str, attempt: int) -> Column:
         .when(kind == "given", given)
         .when(kind == "surname", surname)
         .when(kind == "ip", F.concat_ws(".", octet(1, 223, 1), octet(5, 256, 0), octet(9, 256, 0), octet(13, 256, 0)))
-        .when(kind == "secret", F.substring(h, F.lit(1), F.length(value)))
+        .when(kind == "secret", F.substring(long, F.lit(1), F.length(value)))
         .when(kind == "iban", F.concat(F.substring(value, 1, 2), _reshaped(F.expr("substring(value, 3)"), digits, letters)))
         .otherwise(F.concat(F.substring(value, 1, 1), F.substring(digits, F.lit(2), F.length(value) - 1)))
     )
 
 
 def surrogate_table(values: DataFrame, secret: str) -> DataFrame:
-    """``kind, value, surrogate`` for distinct ``kind, value, trait``; all surrogates differ and none is a value."""
+    """``kind, value, trait, surrogate`` for distinct ``kind, value, trait``; all surrogates differ and none is a value."""
     folder = new_output_dir(values.sparkSession, "surrogates")
-    values = write_table(values.groupBy("kind", "value").agg(F.min("trait").alias("trait")), f"{folder}/values")
-    taken = values.select("kind", F.col("value").alias("surrogate"))
+    values = write_table(values.distinct(), f"{folder}/values")
+    taken = values.select("kind", F.col("value").alias("surrogate")).distinct()
     waiting, done, attempt = values, None, 0
     while done is None or not waiting.isEmpty():
         if attempt > MAX_DRAWS:
             raise RuntimeError("values of one form fill nearly all of their range, so no free surrogates are left")
-        rank = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("value"))
+        rank = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("value", "trait"))
         drawn = waiting.withColumn("surrogate", _draw(secret, attempt)).withColumn("rank", rank)
         free = drawn.join(taken.withColumn("held", F.lit(True)), ["kind", "surrogate"], "left").withColumn("free", F.col("held").isNull() & (F.col("rank") == 1))
         settled = write_table(free.select("kind", "value", "trait", "surrogate", "free"), f"{folder}/draw={attempt}")
-        won = settled.where("free").select("kind", "value", "surrogate")
+        won = settled.where("free").select("kind", "value", "trait", "surrogate")
         waiting = settled.where("not free").select("kind", "value", "trait")
         taken = taken.unionByName(won.select("kind", "surrogate"))
         done = won if done is None else done.unionByName(won)
@@ -152,7 +157,7 @@ def _replacement() -> Column:
     )
     # Letters of a key take the case of the mention's next letter, found past its end from its start on.
     cased = F.transform(F.split(new, ""), lambda c, i: F.when(F.concat(F.substring(value, i + 1, F.length(value)), value).rlike("^[0-9]*[A-F]"), F.upper(c)).otherwise(c))
-    replaced = F.when(kind == "given", F.concat(F.regexp_extract(value, rf"^({_TITLE} )", 1), new)).when(kind == "secret", F.array_join(cased, ""))
+    replaced = F.when(kind == "given", F.concat(F.regexp_extract(value, rf"^({_TITLE} )?", 0), new)).when(kind == "secret", F.array_join(cased, ""))
     return replaced.when(kind.isin("iban", "phone", "number"), F.array_join(spread, "")).otherwise(new)
 
 
@@ -160,7 +165,8 @@ def with_surrogates(docs: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``, the number of replaced mentions.
 
     Found are e-mail and IP addresses, phone, card, account and social-security numbers, secret keys, and names
-    after a title.  The same ``secret`` gives the same surrogates for the same table.  Null and empty texts stay
+    after a title, with all other mentions of those names in the same text.  A given name that has a gender
+    somewhere in a text has it in all of it; the same name of the other gender is another person's.  The same ``secret`` gives the same surrogates for the same table.  Null and empty texts stay
     as they are; rows may repeat; all other columns are kept.
     """
     spark = docs.sparkSession
@@ -169,15 +175,28 @@ def with_surrogates(docs: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
     text = F.col("text")
     key = F.xxhash64("text")
     hint = F.coalesce(text.rlike(HINTS[0]) | text.rlike(HINTS[1]), F.lit(False))
-    found = source.where(hint).select(F.struct(*columns).alias("doc"), key.alias("key"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("mentions"))
+    titled = F.when(text.rlike(HINTS[1]), F.regexp_extract_all("text", F.lit(NAMES), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    bare = F.array_join(F.array_distinct(F.transform("titled", lambda n: F.regexp_extract(n, rf"({_WORD})$", 1))), "|")
+    pattern = F.when(F.size("titled") > 0, F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), bare, F.lit(r")(?!\p{L})"))).otherwise(F.lit(ANY))
+    found = source.where(hint).select(F.struct(*columns).alias("doc"), key.alias("key"), titled.alias("titled")).withColumn("pattern", pattern)
+    found = found.withColumn("mentions", F.regexp_extract_all("doc.text", "pattern", F.lit(0)))
     found = write_table(found, new_output_dir(spark, "personal_data"))
     # Equal texts hold equal mentions, so one row for each text is enough from here on.
+    names = found.select("key", F.posexplode("titled").alias("at", "mention")).distinct().withColumn("kind", _kind(F.col("mention")))
+    names = names.withColumn("value", _canonical(F.col("kind"), F.col("mention"))).withColumn("trait", _trait(F.col("kind"), F.col("mention")))
+    # What a name is in a text: as first mentioned, but with a gender where any mention tells one.
+    names = names.groupBy("key", "value").agg(F.min_by(F.struct("kind", "trait"), F.struct(F.col("trait").endswith("any"), F.col("at"))).alias("name"))
     mentions = found.select("key", F.posexplode("mentions").alias("at", "mention")).distinct().withColumn("kind", _kind(F.col("mention")))
-    mentions = mentions.select("key", "at", "mention", "kind", _canonical(F.col("kind"), F.col("mention")).alias("value"), _trait(F.col("kind"), F.col("mention")).alias("trait"))
+    mentions = mentions.withColumn("value", _canonical(F.col("kind"), F.col("mention"))).withColumn("trait", _trait(F.col("kind"), F.col("mention")))
+    vague = F.col("name").isNotNull() & ((F.col("kind") == "surname") | F.col("trait").endswith("any"))
+    mentions = mentions.join(names, ["key", "value"], "left").select(
+        "key", "at", "mention", "value", *[F.when(vague, F.col("name")[c]).otherwise(F.col(c)).alias(c) for c in ("kind", "trait")]
+    )
+    mentions = write_table(mentions, new_output_dir(spark, "personal_mentions"))
     surrogates = surrogate_table(mentions.select("kind", "value", "trait"), secret)
-    new = mentions.join(surrogates, ["kind", "value"]).select("key", F.struct("at", _replacement().alias("new")).alias("part"))
+    new = mentions.join(surrogates, ["kind", "value", "trait"]).select("key", F.struct("at", _replacement().alias("new")).alias("part"))
     new = new.groupBy("key").agg(F.transform(F.sort_array(F.collect_list("part")), lambda p: p["new"]).alias("new"))
-    gaps = F.split("doc.text", ANY, -1)
+    gaps = F.split("doc.text", F.col("pattern"), -1)
     rebuilt = F.array_join(F.flatten(F.zip_with(gaps, F.col("new"), lambda g, n: F.array(g, F.coalesce(n, F.lit(""))))), "")
     rebuilt = F.when(F.size("mentions") > 0, rebuilt).otherwise(F.col("doc.text"))
     replaced = found.join(new, "key", "left").select(*[rebuilt.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in columns], F.size("mentions").alias("n_replaced"))

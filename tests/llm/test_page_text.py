@@ -1,4 +1,8 @@
-from foldwise.llm.page_text import extract_pages, label_counts, learn_weights, main_text
+import random
+
+import pytest
+
+from foldwise.llm.page_text import best_run, extract_pages, label_counts, learn_weights, main_text
 
 PAGES = "page_id long, url string, html string"
 MENU = '<nav><ul><li><a href="/a">Home</a></li><li>News and more news</li></ul></nav>'
@@ -57,3 +61,27 @@ def test_a_share_of_the_labelled_pages_is_enough(rows):
     data.append((300, "u", page('<div class="story"><p>Told without a mark.</p></div>')))
     texts = {r.page_id: r.text for r in extract_pages(rows(data, PAGES), labelled_pages=60).collect()}
     assert texts == {i: f"Story {i} is told here." for i in range(300)} | {300: "Told without a mark."}
+
+
+def test_linear_scan_finds_the_best_of_all_runs():
+    rng = random.Random(3)
+    for _ in range(300):
+        n = rng.randrange(1, 12)
+        scores, costs = [rng.randint(-9, 9) for _ in range(n)], [rng.randint(0, 3) for _ in range(n)]
+        sums = {(a, b): sum(scores[a:b]) - sum(costs[a + 1 : b]) for a in range(n) for b in range(a + 1, n + 1)}
+        a, b = best_run(scores, costs)
+        assert sums.get((a, b), 0) == max(0, *sums.values())
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="page no-sidebar"><div>Welcome to the site.</div><article><p>{}</p></article><div>Read more stories.</div></body>',
+        '<div class="layout has-sidebar"><article><p>{}</p></article></div>',
+        '<article class="post category-social-science category-search"><p>{}</p></article>',
+        '<div class="has-sidebar"><div class="site-header">Home</div><p>{}</p><div class="comment-list">First! Nice one.</div></div>',
+    ],
+)
+def test_names_of_layouts_and_topics_do_not_hide_the_article(page):
+    text = " ".join(["word"] * 60)
+    assert main_text(page.format(text), {}) == text

@@ -5,7 +5,7 @@ import re
 
 from tokenizers.pre_tokenizers import ByteLevel
 
-from foldwise.llm.pii import surrogate_table, with_surrogates
+from foldwise.llm.pii import GIVEN, surrogate_table, with_surrogates
 from foldwise.llm.token_counts import PieceCounter, byte_symbols, piece_counts, read_pieces
 
 DOCS = "doc_id long, text string"
@@ -46,6 +46,29 @@ def test_keys_are_replaced_in_either_case(rows):
     assert [got[i].n_replaced for i in range(3)] == [1, 1, 1]
 
 
+def test_every_mention_of_a_detected_name_is_replaced(rows):
+    """The people are made up for the test."""
+    texts = [
+        "Mrs Jane Smith left early. Jane Smith was tired, and Smith slept. Dr Jane came, Smithson did not.",
+        "Mrs Alex Kim met us.",
+        "Alex was late. Mr Alex Hill met Dr Alex Hill.",
+        "Jane Smith has no title here.",
+    ]
+    text = {r.doc_id: r.text for r in with_surrogates(rows(list(enumerate(texts)), DOCS), "k").collect()}
+    a = re.fullmatch(r"Mrs (\w+) (\w+) left early\. (\w+) (\w+) was tired, and (\w+) slept\. Dr (\w+) came, Smithson did not\.", text[0])
+    assert a[1] == a[3] == a[6] != "Jane" and a[2] == a[4] == a[5] != "Smith"
+    b, c = re.fullmatch(r"Mrs (\w+) \w+ met us\.", text[1]), re.fullmatch(r"(\w+) was late\. Mr (\w+) \w+ met Dr (\w+) \w+\.", text[2])
+    assert b[1] in GIVEN["latin", "female"].split() and c[1] in GIVEN["latin", "male"].split() and c[1] == c[2] == c[3]
+    assert text[3] == texts[3]
+
+
+def test_long_keys_are_replaced_whole(rows):
+    # A key made up for the test.
+    key = "04dbebab91ab8568" * 8
+    (got,) = with_surrogates(rows([(1, f"key {key}.")], DOCS), "k").collect()
+    assert re.fullmatch(r"key [0-9a-f]{128}\.", got.text) and key[:20] not in got.text and key[-20:] not in got.text
+
+
 def test_crowded_draws_end_in_distinct_surrogates(rows):
     values = [("given", f"Name{i}", "latin female") for i in range(400)] + [("email", f"a@host{i}.com", "") for i in range(300)] + [("number", str(i), "") for i in range(10_000, 10_300)]
     got = surrogate_table(rows(values, "kind string, value string, trait string"), "k").collect()
