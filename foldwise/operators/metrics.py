@@ -54,7 +54,7 @@ def metrics_from_confusion(conf: DataFrame, keys: Sequence[str] = ()) -> DataFra
         F.sum(prec_c * sup).alias("_wp"),
         F.sum(rec_c * sup).alias("_wr"),
         F.sum(f1_c * sup).alias("_wf"),
-        F.sum(sup * pred).alias("_pe_num"),
+        F.sum(sup.cast("double") * pred).alias("_pe_num"),
     ]
     g = m.groupBy(*keys).agg(*aggs) if keys else m.agg(*aggs)
     n = F.col("n").cast("double")

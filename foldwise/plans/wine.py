@@ -29,7 +29,7 @@ from foldwise.plans.wine_tables import (
     read_samples,
 )
 from foldwise.session import new_output_dir, persist, write_table
-from foldwise.sources.tables import read_declared, table_path
+from foldwise.sources.tables import UNREADABLE, read_csv, read_declared, table_path
 
 FEATURES = list(WINE_FEATURES)
 SAMPLE_COLUMNS = SAMPLES.columns
@@ -67,6 +67,19 @@ def wine_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return good
 
 
+def csv_measurements(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Wine measurements delivered as CSV files, as a typed table; every readable line gives a row.
+
+    Lines that cannot be read go to a quarantine beside the table, with their original text.  The files are read
+    once, for both.
+    """
+    folder = f"{new_output_dir(spark, 'wine_csv_ingest')}/lines"
+    lines = read_csv(spark, csv_dir, T.StructType([WINE_SAMPLES_SCHEMA[c] for c in SAMPLE_COLUMNS]))
+    lines.withColumn("readable", F.col(UNREADABLE).isNull()).write.partitionBy("readable").parquet(folder)
+    stored = spark.read.schema(lines.schema.add("readable", T.BooleanType())).parquet(folder)
+    return stored.where("readable").select(*SAMPLE_COLUMNS)
+
+
 # ---------------------------------------------------------------- cleaning chain
 
 

@@ -61,29 +61,28 @@ def read_declared(
     return df
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | None = None,
-    *,
-    header: bool = True,
-    null_value: str | None = None,
-) -> DataFrame:
-    """CSV scan: header and inferred types by default, or a declared schema for headerless files.
+#: Column of ``read_csv`` with the text of a line that could not be read.
+UNREADABLE = "unreadable_line"
+
+
+def column_name(header: str) -> str:
+    """A CSV heading as a column name: lower case, underscores for blanks."""
+    return header.strip().lower().replace(" ", "_")
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV files with a heading each, as the columns of ``schema`` and ``unreadable_line``.
 
-    Empty fields are missing; NaN in double columns becomes NULL.
+    Headings are matched to columns by name; all files must have the same.  Empty fields and NaN are NULL.  A line
+    with a field that does not fit its column's type, or with too many or too few fields, has its whole text in
+    ``unreadable_line``, which is NULL for all others.
     """
-    reader = spark.read.option("header", str(header).lower())
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    df = reader.csv(path)
-    return df.select(
-        *[
-            nan_to_null(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f"`{f.name}`")
-            for f in df.schema.fields
-        ]
-    )
+    headings = spark.read.option("header", True).csv(path).columns
+    missing = set(schema.names) - {column_name(h) for h in headings}
+    if missing:
+        raise SchemaMismatch(f"no heading for {', '.join(sorted(missing))}")
+    fields = [schema[column_name(h)] if column_name(h) in schema.names else T.StructField(h, T.StringType()) for h in headings]
+    stored = T.StructType([T.StructField(h, f.dataType) for h, f in zip(headings, fields)]).add(UNREADABLE, T.StringType())
+    reader = spark.read.schema(stored).option("header", True).option("enforceSchema", False)
+    lines = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", UNREADABLE).csv(path).toDF(*[column_name(h) for h in headings], UNREADABLE)
+    return lines.select(*[nan_to_null(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name) for f in schema.fields], UNREADABLE)

@@ -60,8 +60,38 @@ def test_mlp_beats_majority(spark):
     block = (np.arange(1200) % 4 == 0).astype(int)
     df, cols = _frame(spark, X, y, np.arange(1200), block)
     specs = [MLP.MLPSpec(0, (8,), 0.01, (0,))]
-    params = MLP.fit(df, cols, specs, [0, 1], config=MLP.MLPConfig(rounds=10, local_steps=60))
+    params = MLP.fit(df, cols, specs, [0, 1])
     pred = MLP.predict(df, cols, specs, params, [0, 1], {0: (1,)})
     scored = pred.join(df.select("sample_id", "label"), "sample_id")
     acc = M.metric_table(scored).first()["accuracy"]
     assert acc > 0.8
+
+
+def test_mlp_gradient_equals_finite_differences():
+    rng = np.random.default_rng(3)
+    X, y = rng.normal(size=(40, 3)), rng.integers(0, 3, 40)
+    shapes = MLP._shapes(3, (4, 2), 3)
+    flat = rng.normal(size=(2, sum(a * b + b for a, b in shapes)))
+    weight = np.stack([np.ones(40), np.arange(40) % 2.0])
+    value = lambda f: MLP._loss_and_gradient(X, y, weight, MLP._unflatten_stack(f, shapes))
+    _, gradient = value(flat)
+    for at in range(flat.shape[1]):
+        shift = np.zeros_like(flat)
+        shift[:, at] = 1e-6
+        assert np.allclose((value(flat + shift)[0] - value(flat - shift)[0]) / 2e-6, gradient[:, at], atol=1e-4)
+
+
+def test_mlp_does_not_depend_on_partitions(spark):
+    rng = np.random.default_rng(4)
+    X = rng.normal(size=(600, 3))
+    df, cols = _frame(spark, X, (X[:, 0] + X[:, 1] ** 2 > 0.5).astype(int), np.arange(600), np.arange(600) % 3)
+    specs = [MLP.MLPSpec(0, (4,), 0.01, (0, 1)), MLP.MLPSpec(1, (3, 2), 0.1, (1, 2))]
+    one, many = (MLP.fit(df.repartition(n), cols, specs, [0, 1]) for n in (1, 7))
+    for i in (0, 1):
+        margins = [_logits(X, one[i], specs[i]), _logits(X, many[i], specs[i])]
+        assert (margins[0].argmax(axis=1) == margins[1].argmax(axis=1)).mean() > 0.99
+
+
+def _logits(X, params, spec):
+    stack = MLP._unflatten_stack(params[None], MLP._shapes(X.shape[1], spec.layers, 2))
+    return MLP._forward(stack, X[None])[1][0]
