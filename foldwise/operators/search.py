@@ -211,26 +211,50 @@ def fold_scores(pred: DataFrame) -> DataFrame:
     return M.metric_table(pred, ["fold_id", "config_idx"])
 
 
-def grid(family: Family, blocked: DataFrame, features, configs=None, k: int = 6) -> DataFrame:
-    """(outer_fold, config_idx, mean_f1, best) over the inner folds of each outer fold."""
+def grid(family: Family, blocked: DataFrame, features, configs=None, k: int = 6, metric: str = "f1") -> DataFrame:
+    """(outer_fold, config_idx, mean_<metric>, best) over the inner folds of each outer fold."""
     spark = blocked.sparkSession
+    M.check_metric(metric)
     configs = configs or family.configs()
     folds = inner_folds(k)
     pred = family.predict(blocked, features, [f for _o, _i, f in folds], configs)
     scores = fold_scores(pred)
     fmap = spark.createDataFrame([(f.fold_id, o, i) for o, i, f in folds], "fold_id int, outer_fold int, inner_fold int")
-    per = scores.join(F.broadcast(fmap), "fold_id").groupBy("outer_fold", "config_idx").agg(F.round(F.avg("f1"), SCORE_DIGITS).alias("mean_f1"))
-    w = Window.partitionBy("outer_fold").orderBy(F.col("mean_f1").desc(), F.col("config_idx").asc())
+    mean = f"mean_{metric}"
+    per = scores.join(F.broadcast(fmap), "fold_id").groupBy("outer_fold", "config_idx").agg(F.round(F.avg(metric), SCORE_DIGITS).alias(mean))
+    w = Window.partitionBy("outer_fold").orderBy(F.col(mean).desc(), F.col("config_idx").asc())
     return per.withColumn("best", F.row_number().over(w) == 1)
 
 
-def nested(family: Family, blocked: DataFrame, features, configs=None, k: int = 6) -> list[dict]:
-    """Per outer fold: inner winner, its score on its own outer test blocks and mean over all outer test sets."""
+def best_by_metric(family: Family, blocked: DataFrame, features, metrics: Sequence[str] = M.METRICS, k: int = 6) -> DataFrame:
+    """(metric, config_idx, score): the configuration with the highest mean over all inner folds, for each metric."""
+    for name in metrics:
+        M.check_metric(name)
+    pred = family.predict(blocked, features, [f for _o, _i, f in inner_folds(k)], family.configs())
+    means = M.mean_fold_score(pred, "fold_id", metrics, ["config_idx"]).withColumn("score", F.round("mean_score", SCORE_DIGITS))
+    first = Window.partitionBy("metric").orderBy(F.col("score").desc_nulls_last(), "config_idx")
+    return means.withColumn("place", F.row_number().over(first)).where("place = 1").select("metric", "config_idx", "score")
+
+
+def majority_scores(blocked: DataFrame, metrics: Sequence[str] = M.METRICS, k: int = 6) -> DataFrame:
+    """(metric, majority_score): means over the inner folds for always predicting a fold's commonest training label."""
+    counts = {(r["block"], r["label"]): r["count"] for r in blocked.groupBy("block", "label").count().collect()}
+    labels = sorted({label for _, label in counts})
+    plan = []
+    for _o, _i, fold in inner_folds(k):
+        seen = {label: sum(counts.get((b, label), 0) for b in fold.train_blocks) for label in labels}
+        plan += [(fold.fold_id, b, max(labels, key=lambda label: (seen[label], -label))) for b in fold.score_blocks]
+    pred = blocked.select("block", "label").join(F.broadcast(blocked.sparkSession.createDataFrame(plan, "fold_id int, block int, prediction int")), "block")
+    return M.mean_fold_score(pred, "fold_id", metrics).select("metric", F.round("mean_score", SCORE_DIGITS).alias("majority_score"))
+
+
+def nested(family: Family, blocked: DataFrame, features, configs=None, k: int = 6, metric: str = "f1") -> list[dict]:
+    """Per outer fold: inner winner by ``metric``, its score on its own outer test blocks and mean over all outer test sets."""
     spark = blocked.sparkSession
     configs = configs or family.configs()
     by_idx = {c["config_idx"]: c for c in configs}
-    g = grid(family, blocked, features, configs, k).where("best").collect()
-    winners = {r["outer_fold"]: (r["config_idx"], r["mean_f1"]) for r in g}
+    g = grid(family, blocked, features, configs, k, metric).where("best").collect()
+    winners = {r["outer_fold"]: (r["config_idx"], r[f"mean_{metric}"]) for r in g}
     plan = outer_plan(k)
     all_blocks = tuple(range(k))
     specs = [FoldSpec(o, tuple(train), all_blocks) for o, (train, _test) in enumerate(plan)]
@@ -242,13 +266,13 @@ def nested(family: Family, blocked: DataFrame, features, configs=None, k: int =
     pred = pred.join(F.broadcast(keep), ["fold_id", "config_idx"], "left_semi")
     tests = spark.createDataFrame([(s, b) for s, (_tr, te) in enumerate(plan) for b in te], "test_set int, block int")
     pred = pred.join(blocked.select("sample_id", "block"), "sample_id").join(F.broadcast(tests), "block")
-    f1 = {(r["fold_id"], r["test_set"]): r["f1"] for r in M.metric_table(pred, ["fold_id", "test_set"]).collect()}
+    score = {(r["fold_id"], r["test_set"]): r[metric] for r in M.metric_table(pred, ["fold_id", "test_set"]).collect()}
     out = []
     for o in range(len(plan)):
         cidx, inner = winners[o]
-        row = {"outer_fold": o, "config": by_idx[cidx], "inner_mean_f1": inner, "own_f1": f1[(o, o)], "mean_all_f1": round(sum(f1[(o, s)] for s in range(len(plan))) / len(plan), SCORE_DIGITS)}
+        row = {"outer_fold": o, "config": by_idx[cidx], "inner_mean": inner, "own": score[(o, o)], "mean_all": round(sum(score[(o, s)] for s in range(len(plan))) / len(plan), SCORE_DIGITS)}
         out.append(row)
-    best = max(range(len(out)), key=lambda i: (out[i]["mean_all_f1"], -i))
+    best = max(range(len(out)), key=lambda i: (out[i]["mean_all"], -i))
     for i, r in enumerate(out):
         r["chosen"] = i == best
     return out

@@ -46,6 +46,7 @@ NODE_COLUMNS = [
     "impurity",
     "label",
     "n_classes",
+    "class_counts",
 ]
 
 
@@ -120,6 +121,7 @@ def _node_stats(active: DataFrame, classes: list[int], params: TreeParams, depth
     n = F.col("n_rows").cast("double")
     node = node.withColumn("impurity", _impurity([F.col(f"t{i}").cast("double") for i in range(len(classes))], n, params.criterion))
     node = node.withColumn("label", F.col("_maj.lab")).drop("_maj").withColumn("depth", F.lit(depth))
+    node = node.withColumn("class_counts", F.array(*[F.col(f"t{i}") for i in range(len(classes))]))
     leaf = F.col("min_leaf") if per_tree else F.lit(params.min_leaf)
     open_ = (F.col("n_classes") > 1) & (F.col("n_rows") >= F.greatest(F.lit(params.min_split), 2 * leaf))
     if params.max_depth is not None:
@@ -197,7 +199,8 @@ def grow(prof: DataFrame, params: TreeParams, classes: Sequence[int] | None = No
     """Grow every tree of ``prof`` (profiles) and return the node table.
 
     Columns: tree_id, path, depth, is_leaf, feature, threshold, gain, n_rows, impurity,
-    label, n_classes.  Leaves have NULL feature and threshold.
+    label, n_classes, class_counts (training rows by class, in the order of ``classes``).
+    Leaves have NULL feature and threshold.
 
     Each level's active rows are checkpointed into the shared checkpoint folder, so a
     level's plan never grows with depth and a lost executor recomputes at most one
@@ -344,6 +347,11 @@ def route(rows: DataFrame, nodes: DataFrame, max_levels: int | None = None, trai
     return out
 
 
+def with_tolerance(nodes: DataFrame, share: float = 1e-9) -> DataFrame:
+    """The nodes with thresholds raised so that a value equal to one but for rounding error goes left."""
+    return nodes.withColumn("threshold", F.col("threshold") + share * F.greatest(F.abs("threshold"), F.lit(1.0)))
+
+
 def summary(nodes: DataFrame) -> DataFrame:
     """Per tree: node, leaf and internal counts, deepest internal node, deepest leaf,
     split features per level (compact JSON) and leaf labels from left to right."""

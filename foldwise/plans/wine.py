@@ -315,26 +315,26 @@ def anova_scores(spark, tables_dir):
     return FS.anova_scores(cleaned, FEATURES, "label").select("feature", "ss_between", "ss_within", "f_score")
 
 
-def _importance(cleaned: DataFrame, alpha=0.95) -> DataFrame:
+def importance(cleaned: DataFrame, alpha=0.95) -> DataFrame:
     return FS.cumulative_importance(FS.anova_scores(cleaned, FEATURES, "label"), alpha)
 
 
 def wine_feature_importance(spark, tables_dir):
     """ANOVA F per cleaned feature, cumulative share in score order, and the features covering 95%."""
     cleaned = cleaned_wine(spark, tables_dir)[1]
-    imp = _importance(cleaned)
+    imp = importance(cleaned)
     return imp.select("feature", "f_score", F.col("score_rank").cast("int"), "cumulative_share", "selected")
 
 
 def cumulative_importance(spark, tables_dir):
     cleaned = cleaned_wine(spark, tables_dir)[1]
-    imp = _importance(cleaned)
+    imp = importance(cleaned)
     return imp.select("feature", F.col("score_rank").cast("int"), "share", "cumulative_share", F.col("k").cast("int"))
 
 
 def select_top_features(spark, tables_dir):
     cleaned = cleaned_wine(spark, tables_dir)[1]
-    keep = FS.selected_features(_importance(cleaned))
+    keep = FS.selected_features(importance(cleaned))
     return cleaned.select("sample_id", *keep, "label")
 
 
@@ -368,7 +368,7 @@ class Prepared:
 
 def prepare_wine(spark: SparkSession, tables_dir: str, alpha: float = 0.95, scale: bool = True) -> Prepared:
     model, cleaned = cleaned_wine(spark, tables_dir)
-    keep = FS.selected_features(_importance(cleaned, alpha))
+    keep = FS.selected_features(importance(cleaned, alpha))
     scaler = FS.fit_scaler(cleaned, keep)
     table = cleaned.select("sample_id", "label", *keep)
     if scale:
@@ -387,7 +387,7 @@ def wine_prepare_dataset(spark, tables_dir):
 def prepare_train_test(spark: SparkSession, tables_dir: str, alpha: float = 0.95):
     """(train, test, features): training statistics applied to the holdout, nothing fitted on it."""
     model, cleaned = cleaned_wine(spark, tables_dir)
-    keep = FS.selected_features(_importance(cleaned, alpha))
+    keep = FS.selected_features(importance(cleaned, alpha))
     scaler = FS.fit_scaler(cleaned, keep)
     train = FS.standardize(cleaned.select("sample_id", "label", *keep), scaler)
     test = read_holdout(spark, tables_dir, ["holdout_id", *keep, "quality"])

@@ -8,14 +8,19 @@ the outer training blocks at a time.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from foldwise.operators import clean as C
+from foldwise.operators import features as FS
 from foldwise.operators import metrics as M
-from foldwise.operators import mlp as MLP
 from foldwise.operators import search as S
-from foldwise.plans.wine import blocked_wine, prepare_train_test
+from foldwise.operators import tree as TR
+from foldwise.plans.wine import blocked_wine, cleaned_wine, importance, prepare_train_test
+from foldwise.plans.wine_tables import WINE_FEATURES, WINE_LIMITS, read_samples
 from foldwise.session import new_output_dir, persist, write_table
 
 TRAIN_BLOCKS = (0, 1, 2, 3)
@@ -144,20 +149,20 @@ def nested_rows(spark, tables_dir, name: str) -> list[dict]:
 
 def wine_knn_nested_cv(spark, tables_dir):
     rows = nested_rows(spark, tables_dir, "knn")
-    data = [(r["outer_fold"], r["config"]["k"], r["inner_mean_f1"], r["own_f1"], r["mean_all_f1"], r["chosen"]) for r in rows]
+    data = [(r["outer_fold"], r["config"]["k"], r["inner_mean"], r["own"], r["mean_all"], r["chosen"]) for r in rows]
     return spark.createDataFrame(data, "outer_fold int, best_k int, inner_mean_f1 double, own_f1 double, mean_all_f1 double, chosen boolean")
 
 
 def wine_logistic_nested_cv(spark, tables_dir):
     rows = nested_rows(spark, tables_dir, "logistic")
-    data = [(r["outer_fold"], r["config"]["penalty"], r["config"]["c"], r["inner_mean_f1"], r["own_f1"], r["mean_all_f1"], r["chosen"]) for r in rows]
+    data = [(r["outer_fold"], r["config"]["penalty"], r["config"]["c"], r["inner_mean"], r["own"], r["mean_all"], r["chosen"]) for r in rows]
     return spark.createDataFrame(data, "outer_fold int, penalty string, c double, inner_mean_f1 double, own_f1 double, mean_all_f1 double, chosen boolean")
 
 
 def wine_cart_nested_cv(spark, tables_dir):
     rows = nested_rows(spark, tables_dir, "cart")
     data = [
-        (r["outer_fold"], r["config"]["max_depth"], r["config"]["min_leaf"], r["config"]["min_split"], r["inner_mean_f1"], r["own_f1"], r["mean_all_f1"], r["chosen"])
+        (r["outer_fold"], r["config"]["max_depth"], r["config"]["min_leaf"], r["config"]["min_split"], r["inner_mean"], r["own"], r["mean_all"], r["chosen"])
         for r in rows
     ]
     return spark.createDataFrame(
@@ -167,7 +172,7 @@ def wine_cart_nested_cv(spark, tables_dir):
 
 def wine_mlp_nested_cv(spark, tables_dir):
     rows = nested_rows(spark, tables_dir, "mlp")
-    data = [(r["outer_fold"], list(r["config"]["layers"]), r["config"]["learning_rate"], r["inner_mean_f1"], r["own_f1"], r["mean_all_f1"], r["chosen"]) for r in rows]
+    data = [(r["outer_fold"], list(r["config"]["layers"]), r["config"]["learning_rate"], r["inner_mean"], r["own"], r["mean_all"], r["chosen"]) for r in rows]
     return spark.createDataFrame(data, "outer_fold int, layers array<int>, learning_rate double, inner_mean_f1 double, own_f1 double, mean_all_f1 double, chosen boolean")
 
 
@@ -211,14 +216,13 @@ def wine_final_holdout(spark, tables_dir):
 
 def wine_model_study(spark, tables_dir):
     """Nested CV of the four families, the holdout scores of their winners, and the comparison."""
-    spark.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     chosen, cv = {}, {}
     for name in ("knn", "logistic", "cart", "mlp"):
         fam = nested_family(name)
         rows = nested_rows(spark, tables_dir, name)
         win = next(r for r in rows if r["chosen"])
         chosen[name] = (fam, win["config"])
-        cv[name] = (win["inner_mean_f1"], win["own_f1"], win["mean_all_f1"], sum(r["own_f1"] for r in rows) / len(rows))
+        cv[name] = (win["inner_mean"], win["own"], win["mean_all"], sum(r["own"] for r in rows) / len(rows))
     hold = _holdout_scores(spark, tables_dir, chosen)
     cvdf = spark.createDataFrame(
         [(k, *v) for k, v in cv.items()],
@@ -238,4 +242,39 @@ def wine_model_study(spark, tables_dir):
     return out.withColumn("holdout_rank", F.row_number().over(Window.orderBy(F.col("weighted_f1").desc(), F.col("family"))))
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]
+# ---------------------------------------------------------------- choices and predictions
+
+
+def wine_metric_choice(spark, tables_dir, metrics=M.METRICS):
+    """The configuration each metric would choose in each family, beside the score of always predicting the commonest class."""
+    blocked, feats = blocked_wine(spark, tables_dir)
+    parts = []
+    for name in ("knn", "logistic", "cart", "mlp"):
+        family = grid_family(name)
+        names = spark.createDataFrame([(c["config_idx"], family.describe(c)) for c in family.configs()], "config_idx int, config string")
+        best = S.best_by_metric(family, blocked, feats, metrics).join(F.broadcast(names), "config_idx")
+        parts.append(best.select(F.lit(name).alias("family"), "metric", "config", "score"))
+    chosen = reduce(DataFrame.unionByName, parts)
+    return write_table(chosen.join(S.majority_scores(blocked, metrics), "metric"), new_output_dir(spark, "wine_metric_choice")).select(
+        "family", "metric", "config", "score", "majority_score"
+    )
+
+
+def wine_score_unlabelled(spark, tables_dir):
+    """Which samples without a quality score are good, by a tree fitted on the cleaned samples that have one.
+
+    Samples with too many gaps get no prediction; single gaps take the training median.
+    """
+    model, cleaned = cleaned_wine(spark, tables_dir)
+    keep = FS.selected_features(importance(cleaned))
+    params = TR.TreeParams(criterion="gini", candidates="midpoint", max_depth=6, majority_tie="label")
+    nodes = TR.with_tolerance(TR.grow(TR.profiles(cleaned, F.lit("wine"), keep, "label", "sample_id"), params, [0, 1]))
+
+    waiting = C.nullify_invalid(read_samples(spark, tables_dir).where("quality is null").dropDuplicates(["sample_id"]), WINE_LIMITS)
+    waiting = write_table(waiting, new_output_dir(spark, "wine_unlabelled"))
+    dense = C.drop_sparse_rows(waiting, WINE_FEATURES, model.missing_threshold)
+    x = F.array(*[F.col(c) for c in keep])
+    routed = TR.route(C.impute(dense, model.medians).select(F.lit("wine").alias("tree_id"), "sample_id", x.alias("x")), nodes)
+    leaves = nodes.where("is_leaf").select(F.col("path").alias("leaf_path"), (F.get("class_counts", F.lit(1)) / F.col("n_rows")).alias("good_share"))
+    scored = routed.join(leaves, "leaf_path").select("sample_id", (F.col("good_share") > 0.5).cast("int").alias("prediction"), "good_share")
+    return waiting.select("sample_id").join(scored, "sample_id", "left")
