@@ -142,7 +142,9 @@ def taken_pieces(rows: DataFrame, targets: DataFrame, seed: int = 42) -> DataFra
     """
     same = F.col("p.source").eqNullSafe(F.col("t.source")) & (F.col("p.block") == F.col("t.block"))
     n_words = F.least("high", "words") - F.col("low")
-    joined = _pieces(rows).alias("p").join(_slots(targets, seed).alias("t"), same)
+    # Read from a table, the slots have a known size; the plan that makes them starts from one row for each source.
+    slots = write_table(_slots(targets, seed), new_output_dir(rows.sparkSession, "mix_slots"))
+    joined = _pieces(rows).alias("p").join(slots.alias("t"), same)
     return joined.select("row_id", "offset", n_words.alias("n_words"), "shard", "slot", "low").where("n_words > 0")
 
 
