@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 METRICS = ("accuracy", "precision", "recall", "f1", "kappa")
@@ -90,3 +90,29 @@ def mean_fold_score(scored: DataFrame, fold_col: str, metrics: Sequence[str] = M
     return stacked.groupBy(*keys, "metric").agg(
         F.count("score").cast("int").alias("n_folds"), F.avg("score").alias("mean_score")
     )
+
+
+def cutoff_table(scored: DataFrame, weight: str) -> DataFrame:
+    """What each distinct share would find as a cut-off: rows at or above it are predicted 1.
+
+    Takes counted rows (share, label, weight).  ``best`` marks the highest F1, the higher cut-off on ties.
+    Shares come from tree leaves, so they are few when they are put in order.
+    """
+    good = F.when(F.col("label") == 1, F.col(weight)).otherwise(F.lit(0))
+    per = scored.groupBy(F.col("share").alias("cutoff")).agg(F.sum(weight).alias("n"), F.sum(good).alias("good"))
+    down = Window.orderBy(F.col("cutoff").desc())
+    total = F.sum("good").over(Window.partitionBy())
+    per = per.select(
+        "cutoff", F.row_number().over(down).alias("cutoff_rank"), F.sum("n").over(down).alias("n_predicted"), F.sum("good").over(down).alias("n_found"), total.alias("n_good")
+    )
+    per = per.withColumn("f1", 2 * F.col("n_found") / (F.col("n_predicted") + F.col("n_good")))
+    return per.select(
+        "cutoff_rank",
+        "cutoff",
+        "n_predicted",
+        "n_found",
+        (F.col("n_found") / F.col("n_predicted")).alias("precision"),
+        F.try_divide("n_found", "n_good").alias("recall"),
+        "f1",
+        (F.row_number().over(Window.orderBy(F.col("f1").desc(), "cutoff_rank")) == 1).alias("best"),
+    )

@@ -178,12 +178,14 @@ class CartFamily(Family):
         depth = max(c["max_depth"] for c in configs)
         splits = min(c["min_split"] for c in configs)
         per_leaf = F.explode(F.array(*[F.lit(x) for x in leaves])).alias("min_leaf")
-        train = blocked.join(F.broadcast(_plan(spark, specs, "train")), "block").select("*", per_leaf)
+        blocks = sorted({b for s in specs for b in s.train_blocks})
+        trained = [(b, [(f"{s.fold_id}:{leaf}", leaf) for s in specs if b in s.train_blocks for leaf in leaves]) for b in blocks]
+        trees = spark.createDataFrame(trained, "block int, trees array<struct<tree_id: string, min_leaf: int>>")
         tree_id = F.concat_ws(":", F.col("fold_id").cast("string"), F.col("min_leaf").cast("string"))
         # Every (fold, leaf size) tree grows in the same jobs, each with its own leaf size.
         params = TR.TreeParams(criterion="gini", candidates="midpoint", max_depth=depth, min_split=splits, majority_tie="label")
-        prof = TR.profiles(train, tree_id, features, "label", "sample_id", min_leaf="min_leaf")
-        all_nodes = persist(TR.grow(prof, params, [0, 1]))
+        prof = TR.shared_profiles(blocked.join(F.broadcast(trees), "block"), "trees", features, "label", "sample_id")
+        all_nodes = TR.grow(prof, params, [0, 1])
         query = blocked.join(F.broadcast(_plan(spark, specs, "score")), "block").select("*", per_leaf)
         rows = query.select(tree_id.alias("tree_id"), "fold_id", "min_leaf", "sample_id", "label", F.array(*[F.col(f).cast("double") for f in features]).alias("x"))
         routed = TR.route(rows, all_nodes, trail=True)

@@ -6,17 +6,19 @@ profile (used to break majority ties toward the label seen first).  Identical ro
 collapsed into one weighted profile before growth, so categorical tables grow trees
 on a few thousand profiles however many rows they have, and many trees (folds,
 configurations, leave-one-out variants, clinics) grow together in the same jobs
-because ``tree_id`` is part of every grouping key.
+because the node is part of every grouping key.  A row that trains several trees is kept
+once: it names its trees in an array, and while they grow it carries the number of its
+current node in each tree that is not finished with it.
 
 At each level:
 
 * one aggregation counts labels per node (size, impurity, majority label);
 * one aggregation builds per (node, feature, value) label counts, and a running sum
   over the distinct values of each (node, feature) gives the left/right counts of
-  every candidate threshold at once;
+  every candidate threshold at once; on large tables it runs within value ranges first;
 * the best split per node is a ``min`` over a (−gain, feature, threshold) struct
   (gains rounded to 12 places, so summation order never decides a tie);
-* rows of split nodes are routed to their child by a join with the split table.
+* rows swap the numbers of split nodes for those of the children they fall into.
 
 Rows of finished nodes leave the active set.  The node table is a DataFrame keyed by
 (tree_id, path), ``path`` being the L/R moves from the root ('' is the root); in that
@@ -28,12 +30,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.session import cut_lineage, persist
 
+#: Node tables up to this size are sent to every task; larger ones are joined.
 BROADCAST_ROWS = 200_000
+#: Distinct values of a feature that one task adds up; larger tables are cut into value ranges.
+RANGE_ROWS = 2_000_000
+MAX_RANGES = 1_000
 NODE_COLUMNS = [
     "tree_id",
     "path",
@@ -59,7 +68,6 @@ class TreeParams:
     min_split: int = 2
     majority_tie: str = "min_id"  # smallest row id first, or "label": smaller label first
     gain_digits: int = 12
-    checkpoint_every: int = 1
 
 
 def profiles(
@@ -68,175 +76,233 @@ def profiles(
     features: Sequence[str],
     label: str,
     id_col: str,
-    weight: Column | None = None,
-    min_leaf: Column | str | None = None,
 ) -> DataFrame:
-    """Collapse rows into weighted profiles (tree_id, x, label, w, min_id).
+    """Collapse rows into weighted profiles (tree_id, x, label, w, min_id)."""
+    return _collapse(df, "tree_id", tree_col, features, label, id_col)
 
-    ``min_leaf`` (optional, constant within a tree) gives each tree its own minimum
-    leaf size, so trees of a leaf-size grid grow together; it overrides the parameter.
+
+def shared_profiles(df: DataFrame, trees: Column | str, features: Sequence[str], label: str, id_col: str) -> DataFrame:
+    """Profiles (trees, x, label, w, min_id) of rows that train several trees each.
+
+    ``trees`` is an array of (tree_id, min_leaf) structs, see ``tree_list``.  Each tree has its own
+    minimum leaf size, so trees of a leaf-size grid grow together; it overrides the parameter.
     """
-    tree = F.col(tree_col) if isinstance(tree_col, str) else tree_col
-    w = weight if weight is not None else F.lit(1)
-    leaf = [] if min_leaf is None else [(F.col(min_leaf) if isinstance(min_leaf, str) else min_leaf).cast("int").alias("min_leaf")]
+    return _collapse(df, "trees", trees, features, label, id_col)
+
+
+def tree_list(trees: Sequence[tuple[str, int]]) -> Column:
+    """The array that names (tree_id, min_leaf) trees in ``shared_profiles``."""
+    return F.array(*[F.struct(F.lit(t).alias("tree_id"), F.lit(leaf).cast("int").alias("min_leaf")) for t, leaf in trees])
+
+
+def _collapse(df: DataFrame, key: str, value: Column | str, features: Sequence[str], label: str, id_col: str) -> DataFrame:
     rows = df.select(
-        tree.alias("tree_id"),
+        (F.col(value) if isinstance(value, str) else value).alias(key),
         F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
         F.col(label).cast("int").alias("label"),
-        w.cast("bigint").alias("w"),
         F.col(id_col).cast("bigint").alias("min_id"),
-        *leaf,
     )
-    keys = ["tree_id", "x", "label"] + (["min_leaf"] if leaf else [])
-    return rows.groupBy(*keys).agg(F.sum("w").alias("w"), F.min("min_id").alias("min_id"))
+    return rows.groupBy(key, "x", "label").agg(F.count(F.lit(1)).alias("w"), F.min("min_id").alias("min_id"))
 
 
-def _impurity(counts: list[Column], n: Column, criterion: str) -> Column:
+def _impurity(counts: list[str], n: str, criterion: str) -> str:
+    """SQL for the impurity of a side with these label counts (doubles); 0 for an empty side."""
     if criterion == "gini":
-        acc = F.lit(1.0)
-        for c in counts:
-            acc = acc - F.when(n > 0, (c / n) * (c / n)).otherwise(F.lit(0.0))
-        return F.when(n > 0, acc).otherwise(F.lit(0.0))
-    acc = F.lit(0.0)
-    for c in counts:
-        p = c / n
-        acc = acc - F.when((c > 0) & (n > 0), p * F.log2(p)).otherwise(F.lit(0.0))
-    return acc
-
-
-def _node_stats(active: DataFrame, classes: list[int], params: TreeParams, depth: int) -> DataFrame:
-    per_tree = "min_leaf" in active.columns
-    tree_keys = ["tree_id", "path"] + (["min_leaf"] if per_tree else [])
-    cls = active.groupBy(*tree_keys, "label").agg(F.sum("w").alias("cnt"), F.min("min_id").alias("mid"))
-    if params.majority_tie == "label":
-        key = F.struct((-F.col("cnt")).alias("a"), F.col("label").alias("b"), F.col("label").alias("lab"))
-    else:
-        key = F.struct((-F.col("cnt")).alias("a"), F.col("mid").alias("b"), F.col("label").alias("lab"))
-    node = cls.groupBy(*tree_keys).agg(
-        F.sum("cnt").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_classes"),
-        F.min(key).alias("_maj"),
-        *[F.sum(F.when(F.col("label") == c, F.col("cnt")).otherwise(F.lit(0))).alias(f"t{i}") for i, c in enumerate(classes)],
+        return f"CASE WHEN {n} > 0 THEN 1D" + "".join(f" - ({c} / {n}) * ({c} / {n})" for c in counts) + " ELSE 0D END"
+    return "(0D" + "".join(f" - CASE WHEN {c} > 0 THEN {c} / {n} * log2({c} / {n}) ELSE 0D END" for c in counts) + ")"
+
+
+def _label_counts(weight: str, classes: list[int], prefix: str) -> list[Column]:
+    return [F.expr(f"sum(CASE WHEN label = {c} THEN {weight} ELSE 0 END) AS {prefix}{i}") for i, c in enumerate(classes)]
+
+
+def _node_stats(active: DataFrame, names: DataFrame, classes: list[int], params: TreeParams, depth: int) -> DataFrame:
+    """Size, impurity and majority label of each node; ``names`` holds one row per node, with its tree's min_leaf."""
+    cls = active.groupBy("node", "label").agg(F.expr("sum(w) AS cnt"), F.expr("min(min_id) AS mid"))
+    tie = "label" if params.majority_tie == "label" else "mid"
+    node = cls.groupBy("node").agg(
+        F.expr("sum(cnt) AS n_rows"),
+        F.expr("count(1) AS n_classes"),
+        F.expr(f"min(struct(-cnt, {tie}, label AS lab)).lab AS label"),
+        *_label_counts("cnt", classes, "t"),
+    )
+    totals = [f"t{i}" for i in range(len(classes))]
+    deeper = params.max_depth is None or depth < params.max_depth
+    return node.join(names, "node").selectExpr(
+        *names.columns,
+        "n_rows",
+        "n_classes",
+        *totals,
+        f"{_impurity([f'double({t})' for t in totals], 'double(n_rows)', params.criterion)} AS impurity",
+        "label",
+        f"{depth} AS depth",
+        f"array({', '.join(totals)}) AS class_counts",
+        f"{deeper} AND n_classes > 1 AND n_rows >= greatest({params.min_split}, 2 * min_leaf) AS open",
+    )
+
+
+def value_ranges(rows: DataFrame, n_rows: int) -> list[list[float]]:
+    """Per feature, bounds that cut its values into ranges of about ``RANGE_ROWS`` rows; empty lists on small tables."""
+    width = rows.select(F.max(F.size("x"))).first()[0] or 0
+    parts = min(MAX_RANGES, -(-n_rows // RANGE_ROWS))
+    if parts < 2:
+        return [[] for _ in range(width)]
+    shares = [i / parts for i in range(1, parts)]
+    found = rows.agg(*[F.percentile_approx(F.element_at("x", i + 1), shares, 10 * MAX_RANGES).alias(f"q{i}") for i in range(width)]).first()
+    return [sorted(set(q or [])) for q in found]
+
+
+def _running_counts(hist: DataFrame, k: int, ranges: list[list[float]]) -> DataFrame:
+    """Adds l0, l1, ...: label counts up to each value of a (node, feature), and v_next, the value after it.
+
+    With ranges, each one is added up by itself; what the ranges before it hold is added afterwards, from one row a range.
+    """
+    if not any(ranges):
+        w = "OVER (PARTITION BY node, feature ORDER BY v"
+        run = f"{w} ROWS UNBOUNDED PRECEDING)"
+        return hist.selectExpr("node", "feature", "v", f"lead(v) {w}) AS v_next", *[f"sum(c{i}) {run} AS l{i}" for i in range(k)])
+    bounds = F.array(*[F.array(*[F.lit(float(b)) for b in r]).cast("array<double>") for r in ranges])
+    hist = hist.withColumn("part", F.size(F.filter(F.element_at(bounds, F.col("feature") + 1), lambda b: b < F.col("v"))))
+    order = "OVER (PARTITION BY node, feature ORDER BY part"
+    before = f"{order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    parts = hist.groupBy("node", "feature", "part").agg(F.min("v").alias("first_v"), *[F.sum(f"c{i}").alias(f"c{i}") for i in range(k)])
+    parts = parts.selectExpr(
+        "node", "feature", "part", f"lead(first_v) {order}) AS after", *[f"coalesce(sum(c{i}) {before}, 0) AS b{i}" for i in range(k)]
     )
-    n = F.col("n_rows").cast("double")
-    node = node.withColumn("impurity", _impurity([F.col(f"t{i}").cast("double") for i in range(len(classes))], n, params.criterion))
-    node = node.withColumn("label", F.col("_maj.lab")).drop("_maj").withColumn("depth", F.lit(depth))
-    node = node.withColumn("class_counts", F.array(*[F.col(f"t{i}") for i in range(len(classes))]))
-    leaf = F.col("min_leaf") if per_tree else F.lit(params.min_leaf)
-    open_ = (F.col("n_classes") > 1) & (F.col("n_rows") >= F.greatest(F.lit(params.min_split), 2 * leaf))
-    if params.max_depth is not None:
-        open_ = open_ & F.lit(depth < params.max_depth)
-    return node.withColumn("open", open_)
-
-
-def candidates(active: DataFrame, node: DataFrame, classes: list[int], params: TreeParams, only_legal: bool = True) -> DataFrame:
-    """Every candidate split of the open nodes: (tree_id, path, feature, threshold, n_left, n_right, gain)."""
-    k = len(classes)
-    per_tree = "min_leaf" in node.columns
-    open_nodes = node.where("open").select("tree_id", "path", "n_rows", "impurity", *[f"t{i}" for i in range(k)], *(["min_leaf"] if per_tree else []))
-    rows = active.join(open_nodes.select("tree_id", "path"), ["tree_id", "path"], "left_semi")
-    cells = rows.select("tree_id", "path", F.posexplode("x").alias("feature", "v"), "label", "w")
-    hist = cells.groupBy("tree_id", "path", "feature", "v").agg(
-        *[F.sum(F.when(F.col("label") == c, F.col("w")).otherwise(F.lit(0))).alias(f"c{i}") for i, c in enumerate(classes)]
+    w = "OVER (PARTITION BY node, feature, part ORDER BY v"
+    run = f"{w} ROWS UNBOUNDED PRECEDING)"
+    inside = hist.selectExpr("node", "feature", "part", "v", f"lead(v) {w}) AS inner_next", *[f"sum(c{i}) {run} AS s{i}" for i in range(k)])
+    return inside.join(parts, ["node", "feature", "part"]).selectExpr(
+        "node", "feature", "v", "coalesce(inner_next, after) AS v_next", *[f"s{i} + b{i} AS l{i}" for i in range(k)]
     )
-    w = Window.partitionBy("tree_id", "path", "feature").orderBy("v")
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cand = hist.select(
-        "tree_id",
-        "path",
+
+
+def _candidates(active: DataFrame, node: DataFrame, classes: list[int], params: TreeParams, ranges: list[list[float]], only_legal: bool = True) -> DataFrame:
+    """Every candidate split of the open nodes: (node, feature, threshold, n_left, n_right, gain)."""
+    k = range(len(classes))
+    open_nodes = node.where("open").select("node", "n_rows", "impurity", "min_leaf", *[f"t{i}" for i in k])
+    rows = active.join(open_nodes.select("node"), "node", "left_semi")
+    hist = rows.selectExpr("node", "posexplode(x) AS (feature, v)", "label", "w").groupBy("node", "feature", "v").agg(*_label_counts("w", classes, "c"))
+    midpoint = params.candidates == "midpoint"
+    cand = _running_counts(hist, len(classes), ranges).join(open_nodes, "node").selectExpr(
+        "node",
         "feature",
-        "v",
-        F.lead("v").over(w).alias("v_next"),
-        *[F.sum(f"c{i}").over(run).alias(f"l{i}") for i in range(k)],
+        f"{'(v + v_next) / 2' if midpoint else 'v'} AS threshold",
+        "impurity",
+        "min_leaf",
+        "double(n_rows) AS n",
+        f"double({' + '.join(f'l{i}' for i in k)}) AS n_l",
+        f"double(n_rows - ({' + '.join(f'l{i}' for i in k)})) AS n_r",
+        *[f"double(l{i}) AS l{i}" for i in k],
+        *[f"double(t{i} - l{i}) AS r{i}" for i in k],
     )
-    cand = cand.join(open_nodes, ["tree_id", "path"])
-    left = [F.col(f"l{i}").cast("double") for i in range(k)]
-    right = [(F.col(f"t{i}") - F.col(f"l{i}")).cast("double") for i in range(k)]
-    n_l = sum(left[1:], left[0])
-    n_r = sum(right[1:], right[0])
-    n = F.col("n_rows").cast("double")
-    gain = F.col("impurity") - (n_l / n) * _impurity(left, n_l, params.criterion) - (n_r / n) * _impurity(right, n_r, params.criterion)
-    if params.candidates == "midpoint":
-        thr = (F.col("v") + F.col("v_next")) / 2
-        legal = F.col("v_next").isNotNull()
-    else:
-        thr = F.col("v")
-        legal = F.lit(True)
     if only_legal:
-        leaf = F.col("min_leaf") if per_tree else F.lit(params.min_leaf)
-        legal = legal & (n_l >= leaf) & (n_r >= leaf) & (n_l > 0) & (n_r > 0)
-        cand = cand.where(legal)
-    gain = F.when(n_r > 0, gain).otherwise(F.col("impurity") - _impurity(left, n_l, params.criterion))
-    return cand.select(
-        "tree_id",
-        "path",
-        F.col("feature").cast("int").alias("feature"),
-        thr.alias("threshold"),
-        n_l.cast("bigint").alias("n_left"),
-        n_r.cast("bigint").alias("n_right"),
-        F.round(gain, params.gain_digits).alias("gain"),
+        cand = cand.where("threshold IS NOT NULL AND n_l >= greatest(min_leaf, 1) AND n_r >= greatest(min_leaf, 1)")
+    left = f"n_l / n * {_impurity([f'l{i}' for i in k], 'n_l', params.criterion)}"
+    right = f"n_r / n * {_impurity([f'r{i}' for i in k], 'n_r', params.criterion)}"
+    return cand.selectExpr(
+        "node", "feature", "threshold", "bigint(n_l) AS n_left", "bigint(n_r) AS n_right", f"round(impurity - {left} - {right}, {params.gain_digits}) AS gain"
     )
 
 
-def root_node(prof: DataFrame, classes: list[int], params: TreeParams) -> DataFrame:
-    """Node statistics of the roots (every tree's rows at path '')."""
-    return _node_stats(prof.withColumn("path", F.lit("")), classes, params, 0)
+def root_candidates(prof: DataFrame, classes: list[int], params: TreeParams) -> DataFrame:
+    """Every split of one tree's root, those that leave a side too small or empty included."""
+    rows = persist(prof.withColumn("node", F.lit(0).cast("bigint")))
+    names = prof.sparkSession.range(1).select(F.col("id").alias("node"), F.lit(params.min_leaf).alias("min_leaf"))
+    node = _node_stats(rows, names, classes, params, 0).withColumn("open", F.lit(True))
+    return _candidates(rows, node, classes, params, value_ranges(rows, rows.count()), only_legal=False).drop("node")
 
 
-def _best_splits(active: DataFrame, node: DataFrame, classes: list[int], params: TreeParams) -> DataFrame:
-    scored = candidates(active, node, classes, params)
-    best = scored.groupBy("tree_id", "path").agg(
-        F.min(F.struct((-F.col("gain")).alias("ng"), F.col("feature").alias("f"), F.col("threshold").alias("t"))).alias("b")
-    )
-    return best.select("tree_id", "path", F.col("b.f").cast("int").alias("feature"), F.col("b.t").alias("threshold"), (-F.col("b.ng")).alias("gain"))
+def _best_splits(candidates: DataFrame) -> DataFrame:
+    best = candidates.groupBy("node").agg(F.expr("min(struct(-gain AS loss, feature, threshold)) AS b"))
+    return best.selectExpr("node", "b.feature", "b.threshold", "-b.loss AS gain")
+
 
+def _planted(prof: DataFrame, params: TreeParams) -> tuple[DataFrame, DataFrame]:
+    """Rows with the numbers of their trees' roots (at), and one row per root: node, tree_id, path, min_leaf."""
+    shared = "trees" in prof.columns
+    trees = prof.select(F.inline("trees")) if shared else prof.select("tree_id", F.lit(params.min_leaf).alias("min_leaf"))
+    roots = cut_lineage(trees.distinct()).select(F.monotonically_increasing_id().alias("node"), "tree_id", F.lit("").alias("path"), "min_leaf")
+    if shared:
+        numbers = F.create_map(*[F.lit(v) for r in roots.select("tree_id", "node").collect() for v in r])
+        rows = prof.withColumn("at", F.transform("trees", lambda t: F.element_at(numbers, t["tree_id"])))
+    else:
+        rows = prof.join(roots.select("tree_id", "node"), "tree_id").withColumn("at", F.array("node"))
+    return rows.select("x", "label", "w", "min_id", "at"), roots
+
+
+def _descend(rows: DataFrame, splits: DataFrame, n_splits: int) -> DataFrame:
+    """Rows with the numbers of split nodes replaced by those of the children they fall into; finished rows go."""
+    if n_splits <= BROADCAST_ROWS:
+        found = splits.select("node", "child", "feature", "threshold").toPandas().sort_values("node")
+        table = rows.sparkSession.sparkContext.broadcast([found[c].to_numpy() for c in found.columns])
+
+        @F.arrow_udf("array<bigint>")
+        def children(at: pa.Array, x: pa.Array) -> pa.Array:
+            node, child, feature, threshold = table.value
+            row = np.repeat(np.arange(len(at)), pc.list_value_length(at).to_numpy())
+            here = at.flatten().to_numpy()
+            place = np.minimum(np.searchsorted(node, here), len(node) - 1)
+            split = node[place] == here
+            row, place = row[split], place[split]
+            right = ~(_cells(x, row, feature[place]) <= threshold[place])
+            ends = np.cumsum(np.bincount(row, minlength=len(at)))
+            return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(child[place] + right, pa.int64()))
+
+        moved = rows.withColumn("at", children("at", "x"))
+    else:
+        goes_left = F.element_at("x", F.col("feature") + 1) <= F.col("threshold")
+        each = rows.withColumn("node", F.explode("at")).join(splits.select("node", "child", "feature", "threshold"), "node")
+        each = each.withColumn("child", F.col("child") + F.when(goes_left, 0).otherwise(1))
+        moved = each.groupBy("x", "label", "w", "min_id").agg(F.collect_list("child").alias("at"))
+    return moved.where(F.size("at") > 0)
 
-def _maybe_broadcast(df: DataFrame, n: int) -> DataFrame:
-    return F.broadcast(df) if n <= BROADCAST_ROWS else df
+
+def _cells(x: pa.Array, row: np.ndarray, feature: np.ndarray) -> np.ndarray:
+    """The named feature of each named row; missing values become NaN, which is above every threshold."""
+    sizes = pc.list_value_length(x).to_numpy()
+    return x.flatten().to_numpy(zero_copy_only=False)[(np.cumsum(sizes) - sizes)[row] + feature]
 
 
 def grow(prof: DataFrame, params: TreeParams, classes: Sequence[int] | None = None) -> DataFrame:
-    """Grow every tree of ``prof`` (profiles) and return the node table.
+    """Grow every tree of ``prof`` (``profiles`` or ``shared_profiles``) and return the node table.
 
     Columns: tree_id, path, depth, is_leaf, feature, threshold, gain, n_rows, impurity,
     label, n_classes, class_counts (training rows by class, in the order of ``classes``).
     Leaves have NULL feature and threshold.
 
-    Each level's active rows are checkpointed into the shared checkpoint folder, so a
-    level's plan never grows with depth and a lost executor recomputes at most one
-    level.  Node statistics and splits (one row per node) are only persisted: they are
-    rebuilt from the checkpointed rows if lost.
+    Each level's active rows and nodes are checkpointed into the shared checkpoint folder,
+    so a level's plan never grows with depth and a lost executor recomputes at most one
+    level.  A row is written once a level, however many trees it trains.
     """
     if classes is None:
         classes = sorted(r[0] for r in prof.select("label").distinct().collect())
     classes = [int(c) for c in classes]
-    carry = ["min_leaf"] if "min_leaf" in prof.columns else []
-    active = cut_lineage(prof.withColumn("path", F.lit("")))
-    levels, held = [], []
-    depth = 0
+    rows, names = _planted(prof, params)
+    rows = cut_lineage(rows)
+    ranges = value_ranges(rows, rows.count())
+    levels, total, depth = [], 0, 0
     while True:
-        node = persist(_node_stats(active, classes, params, depth))
-        # No open node gives no candidate, so an empty split table ends the growth.
-        best = persist(_best_splits(active, node, classes, params))
-        held += [node, best]
-        n_split = best.count()
-        level = node.join(best, ["tree_id", "path"], "left")
-        levels.append(level.withColumn("is_leaf", F.col("feature").isNull()).select(*NODE_COLUMNS))
-        if not n_split:
+        active = rows.select(F.explode("at").alias("node"), "x", "label", "w", "min_id")
+        node = persist(_node_stats(active, names, classes, params, depth))
+        best = _best_splits(_candidates(active, node, classes, params, ranges))
+        level = cut_lineage(node.join(best, "node", "left").withColumn("is_leaf", F.col("feature").isNull()))
+        node.unpersist()
+        levels.append(level.select(*NODE_COLUMNS))
+        n_nodes, n_splits = level.agg(F.count(F.lit(1)), F.count("feature")).first()
+        total += n_nodes
+        if not n_splits:
             break
-        xf = F.element_at(F.col("x"), F.col("feature") + 1)
-        moved = active.join(_maybe_broadcast(best.select("tree_id", "path", "feature", "threshold"), n_split), ["tree_id", "path"]).select(
-            "tree_id", "x", "label", "w", "min_id", *carry, F.concat(F.col("path"), F.when(xf <= F.col("threshold"), F.lit("L")).otherwise(F.lit("R"))).alias("path")
-        )
-        active = cut_lineage(moved)
+        # The level is checkpointed, so its rows keep these numbers when a task is repeated.
+        splits = level.where(~F.col("is_leaf")).withColumn("child", 2 * F.monotonically_increasing_id())
+        rows = cut_lineage(_descend(rows, splits, n_splits))
+        sides = F.array(*[F.struct((F.col("child") + i).alias("node"), F.concat("path", F.lit(s)).alias("path")) for i, s in enumerate("LR")])
+        names = splits.select(F.inline(sides), "tree_id", "min_leaf")
         depth += 1
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
-    out = cut_lineage(out)
-    for df in held:
-        df.unpersist()
-    return out
+    return cut_lineage(out.coalesce(1 + total // BROADCAST_ROWS))
 
 
 # ---------------------------------------------------------------- cuts of a grown tree
@@ -303,17 +369,54 @@ def apply_leaf_budget(nodes: DataFrame, budget: int) -> DataFrame:
 # ---------------------------------------------------------------- prediction and summaries
 
 
-def route(rows: DataFrame, nodes: DataFrame, max_levels: int | None = None, trail: bool = False) -> DataFrame:
+def route(rows: DataFrame, nodes: DataFrame, trail: bool = False) -> DataFrame:
     """Send rows (tree_id, x, ...) down their tree: x[feature] <= threshold goes left.
 
     Adds ``leaf_path`` and ``prediction`` (the leaf label).  With ``trail`` it also adds
     ``trail_n`` and ``trail_label``: node sizes and labels from the root to the leaf.
-    One broadcast join per level (the node table is small); each level's rows are
-    checkpointed so the plan never grows with depth.
+    Rows of a tree without nodes are left out.  Node tables up to ``BROADCAST_ROWS`` are sent
+    to every task, which walks its rows down in one pass; larger ones are joined level by level.
     """
-    stats = nodes.agg(F.max("depth"), F.count(F.lit(1))).first()
-    depth_max = max_levels if max_levels is not None else stats[0]
-    small = stats[1] <= BROADCAST_ROWS
+    if nodes.count() > BROADCAST_ROWS:
+        return _route_by_level(rows, nodes, trail)
+    table = nodes.select("tree_id", "path", "feature", "threshold", "label", "n_rows").toPandas()
+    place = {key: i for i, key in enumerate(zip(table["tree_id"], table["path"]))}
+    left, right = (np.array([place.get((t, p + side), -1) for t, p in place], dtype=np.int64) for side in "LR")
+    roots = [(t, i) for (t, p), i in place.items() if not p]
+    feature, threshold = table["feature"].fillna(0).to_numpy(np.int64), table["threshold"].to_numpy(np.float64)
+    shown = [pa.array(table["path"], pa.string()), pa.array(table["label"], pa.int32()), pa.array(table["n_rows"], pa.int64())]
+    tree = rows.sparkSession.sparkContext.broadcast((left, right, feature, threshold, shown))
+    fields = "leaf_path string, prediction int" + (", trail_n array<bigint>, trail_label array<int>" if trail else "")
+
+    @F.arrow_udf(f"struct<{fields}>")
+    def walk(root: pa.Array, x: pa.Array) -> pa.Array:
+        left, right, feature, threshold, (path, label, size) = tree.value
+        at = root.to_numpy().astype(np.int64)
+        steps, moving = [at], np.flatnonzero(left[at] >= 0)
+        while len(moving):
+            here = at[moving]
+            goes_left = _cells(x, moving, feature[here]) <= threshold[here]
+            at = at.copy()
+            at[moving] = np.where(goes_left, left[here], right[here])
+            steps.append(np.full(len(at), -1))
+            steps[-1][moving] = at[moving]
+            moving = moving[left[at[moving]] >= 0]
+        out = [path.take(pa.array(at)), label.take(pa.array(at))]
+        if trail:
+            visited = np.stack(steps, axis=1)
+            ends = pa.array(np.append(0, np.cumsum((visited >= 0).sum(axis=1))), pa.int32())
+            flat = pa.array(visited[visited >= 0])
+            out += [pa.ListArray.from_arrays(ends, size.take(flat)), pa.ListArray.from_arrays(ends, label.take(flat))]
+        return pa.StructArray.from_arrays(out, names=["leaf_path", "prediction", "trail_n", "trail_label"][: len(out)])
+
+    found = rows.sparkSession.createDataFrame(roots, f"tree_id {rows.schema['tree_id'].dataType.simpleString()}, _root bigint")
+    routed = rows.join(F.broadcast(found), "tree_id").withColumn("_walk", walk("_root", "x"))
+    return routed.select(*rows.columns, "_walk.*")
+
+
+def _route_by_level(rows: DataFrame, nodes: DataFrame, trail: bool) -> DataFrame:
+    """``route`` for node tables of any size: one join per level, each level's rows checkpointed."""
+    depth_max = nodes.agg(F.max("depth")).first()[0]
     cols = rows.columns
     extra = ["trail_n", "trail_label"] if trail else []
     cur = rows.withColumn("path", F.lit(""))
@@ -324,7 +427,7 @@ def route(rows: DataFrame, nodes: DataFrame, max_levels: int | None = None, trai
         lv = nodes.where(F.col("depth") == d).select(
             "tree_id", "path", "is_leaf", "feature", "threshold", F.col("label").alias("_node_label"), F.col("n_rows").alias("_node_n")
         )
-        j = cur.join(F.broadcast(lv) if small else lv, ["tree_id", "path"])
+        j = cur.join(lv, ["tree_id", "path"])
         if trail:
             j = j.withColumn("trail_n", F.concat("trail_n", F.array("_node_n"))).withColumn("trail_label", F.concat("trail_label", F.array("_node_label")))
         xf = F.element_at(F.col("x"), F.col("feature") + 1)

@@ -133,21 +133,15 @@ def _profiles(df: DataFrame, tree_col) -> DataFrame:
 
 def information_gain(spark, tables_dir):
     """Gain of every (feature, observed value) root split, empty sides contributing nothing."""
-    prof = persist(_profiles(coded_lens(spark, tables_dir), F.lit("root")))
-    classes = [0, 1, 2]
-    node = TR.root_node(prof, classes, UNRESTRICTED).withColumn("open", F.lit(True))
-    cand = TR.candidates(prof.withColumn("path", F.lit("")), node, classes, UNRESTRICTED, only_legal=False)
-    return cand.select("feature", "threshold", "n_left", "n_right", "gain")
+    prof = _profiles(coded_lens(spark, tables_dir), F.lit("root"))
+    return TR.root_candidates(prof, [0, 1, 2], UNRESTRICTED).select("feature", "threshold", "n_left", "n_right", "gain")
 
 
 def best_split(spark, tables_dir):
     """Chosen root split for min_leaf 1, 2 and n/2 + 1 (NULL when no candidate leaves enough rows per side)."""
     coded = coded_lens(spark, tables_dir)
     n = coded.count()
-    prof = persist(_profiles(coded, F.lit("root")))
-    classes = [0, 1, 2]
-    node = TR.root_node(prof, classes, UNRESTRICTED).withColumn("open", F.lit(True))
-    cand = persist(TR.candidates(prof.withColumn("path", F.lit("")), node, classes, UNRESTRICTED, only_legal=False))
+    cand = persist(TR.root_candidates(_profiles(coded, F.lit("root")), [0, 1, 2], UNRESTRICTED))
     spark_ = coded.sparkSession
     leaves = spark_.createDataFrame([(m,) for m in (1, 2, n // 2 + 1)], "min_leaf bigint")
     legal = cand.join(F.broadcast(leaves), (cand.n_left >= leaves.min_leaf) & (cand.n_right >= leaves.min_leaf))
@@ -169,8 +163,7 @@ def lens_trees(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
     # Both trees grow in the same jobs, each with its own leaf size; the depth limit of
     # the budget tree is applied afterwards as an exact cut (it never changes a split).
     settings = [("unrestricted", UNRESTRICTED.min_leaf), ("budget", BUDGET_PARAMS.min_leaf)]
-    both = prof.select("*", F.inline(F.array(*[F.struct(F.lit(t).alias("tree_id"), F.lit(m).alias("min_leaf")) for t, m in settings])))
-    grown = TR.grow(both, UNRESTRICTED, [0, 1, 2])
+    grown = TR.grow(prof.withColumn("trees", TR.tree_list(settings)), UNRESTRICTED, [0, 1, 2])
     free = grown.where(F.col("tree_id") == "unrestricted")
     limited = TR.cut(grown.where(F.col("tree_id") == "budget"), max_depth=BUDGET_PARAMS.max_depth)
     limited = TR.apply_leaf_budget(limited, LEAF_BUDGET)
@@ -302,3 +295,25 @@ def lens_leave_one_out_model_scores(spark, tables_dir):
     )
     out = exam_variant.select("exam_id", "tree_id").join(per_tree, "tree_id")
     return out.select(F.col("exam_id").alias("held_out_id"), "n_rows", "n_correct", (F.col("n_correct") / F.col("n_rows")).alias("accuracy"))
+
+
+def lens_tree_depth_curve(spark, tables_dir, depths=tuple(range(6))):
+    """Accuracy of the entropy tree at each maximum depth, on its own training exams and on exams left out.
+
+    A depth limit changes no split, so a limited tree answers with the label of the node a row has reached by then.
+    """
+    exam_variant, train, prof = _loo_variants(coded_lens(spark, tables_dir))
+    whole = prof.select(F.lit("all").alias("tree_id"), "x", "label", "w", F.col("m1").alias("min_id"))
+    nodes = TR.grow(train.unionByName(whole), UNRESTRICTED, [0, 1, 2])
+    asked = whole.drop("min_id").unionByName(exam_variant.groupBy("tree_id", "x", "label").agg(F.count(F.lit(1)).alias("w")))
+    reached = TR.route(asked.select("tree_id", "x").distinct(), nodes, trail=True)
+    each = asked.join(reached, ["tree_id", "x"], "left").withColumn("max_depth", F.explode(F.array(*[F.lit(d) for d in depths])))
+    answer = F.element_at("trail_label", F.least(F.col("max_depth") + 1, F.size("trail_label")))
+    right = F.when(answer == F.col("label"), F.col("w")).otherwise(F.lit(0))
+    own = F.col("tree_id") == "all"
+    curve = each.groupBy("max_depth").agg(
+        (F.sum(F.when(own, right)) / F.sum(F.when(own, F.col("w")))).alias("train_accuracy"),
+        (F.sum(F.when(~own, right)) / F.sum(F.when(~own, F.col("w")))).alias("loo_accuracy"),
+    )
+    first = Window.orderBy(F.col("loo_accuracy").desc(), "max_depth")
+    return curve.withColumn("best", F.row_number().over(first) == 1)

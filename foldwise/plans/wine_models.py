@@ -19,6 +19,7 @@ from foldwise.operators import features as FS
 from foldwise.operators import metrics as M
 from foldwise.operators import search as S
 from foldwise.operators import tree as TR
+from foldwise.operators.split import outer_plan
 from foldwise.plans.wine import blocked_wine, cleaned_wine, importance, prepare_train_test
 from foldwise.plans.wine_tables import WINE_FEATURES, WINE_LIMITS, read_samples
 from foldwise.session import new_output_dir, persist, write_table
@@ -36,6 +37,8 @@ MLP_GRID_RATES = (0.0001, 0.001, 0.005, 0.01, 0.1)
 MLP_NESTED_LAYERS = ((4,), (8,), (4, 2), (8, 3))
 MLP_NESTED_RATES = (0.001, 0.005, 0.01)
 
+WINE_TREE = TR.TreeParams(criterion="gini", candidates="midpoint", max_depth=6, majority_tie="label")
+
 
 def grid_family(name: str) -> S.Family:
     if name == "knn":
@@ -267,8 +270,7 @@ def wine_score_unlabelled(spark, tables_dir):
     """
     model, cleaned = cleaned_wine(spark, tables_dir)
     keep = FS.selected_features(importance(cleaned))
-    params = TR.TreeParams(criterion="gini", candidates="midpoint", max_depth=6, majority_tie="label")
-    nodes = TR.with_tolerance(TR.grow(TR.profiles(cleaned, F.lit("wine"), keep, "label", "sample_id"), params, [0, 1]))
+    nodes = TR.with_tolerance(TR.grow(TR.profiles(cleaned, F.lit("wine"), keep, "label", "sample_id"), WINE_TREE, [0, 1]))
 
     waiting = C.nullify_invalid(read_samples(spark, tables_dir).where("quality is null").dropDuplicates(["sample_id"]), WINE_LIMITS)
     waiting = write_table(waiting, new_output_dir(spark, "wine_unlabelled"))
@@ -278,3 +280,22 @@ def wine_score_unlabelled(spark, tables_dir):
     leaves = nodes.where("is_leaf").select(F.col("path").alias("leaf_path"), (F.get("class_counts", F.lit(1)) / F.col("n_rows")).alias("good_share"))
     scored = routed.join(leaves, "leaf_path").select("sample_id", (F.col("good_share") > 0.5).cast("int").alias("prediction"), "good_share")
     return waiting.select("sample_id").join(scored, "sample_id", "left")
+
+
+def wine_cutoff_choice(spark, tables_dir):
+    """Which share of good wines in a leaf should count as good: every cut-off, with what it finds.
+
+    Each sample's share comes from the outer fold whose tree has not seen it.
+    """
+    blocked, feats = blocked_wine(spark, tables_dir)
+    plan = outer_plan(6)
+    trained = [(b, [(str(o), WINE_TREE.min_leaf) for o, (train, _test) in enumerate(plan) if b in train]) for b in range(6)]
+    tested = [(b, str(o)) for o, (_train, test) in enumerate(plan) for b in test]
+    trees = spark.createDataFrame(trained, "block int, trees array<struct<tree_id: string, min_leaf: int>>")
+    prof = TR.shared_profiles(blocked.join(F.broadcast(trees), "block"), "trees", feats, "label", "sample_id")
+    nodes = TR.with_tolerance(TR.grow(prof, WINE_TREE, [0, 1]))
+    rows = blocked.join(F.broadcast(spark.createDataFrame(tested, "block int, tree_id string")), "block")
+    routed = TR.route(rows.select("tree_id", "label", F.array(*[F.col(c) for c in feats]).alias("x")), nodes)
+    leaves = nodes.where("is_leaf").select("tree_id", F.col("path").alias("leaf_path"), (F.get("class_counts", F.lit(1)) / F.col("n_rows")).alias("share"))
+    counted = routed.groupBy("tree_id", "leaf_path", "label").count().join(leaves, ["tree_id", "leaf_path"])
+    return M.cutoff_table(counted, weight="count")

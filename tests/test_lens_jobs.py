@@ -59,3 +59,12 @@ def test_both_trees_on_their_own_rows(spark, tables):
     labels = {exam: codes[-1] for exam, codes in CODED.items()}
     want = {("unrestricted", e): (y, y, True) for e, y in labels.items()} | {("budget", e): (y, 1, y == 1) for e, y in labels.items()}
     assert got == want
+
+
+def test_depth_curve(spark, tables):
+    """Two splits tell the four exams apart; the deepest tree agrees with the leave-one-out job."""
+    got = {r["max_depth"]: r for r in lens.lens_tree_depth_curve(spark, tables).collect()}
+    assert [got[d]["train_accuracy"] for d in range(6)] == [0.5, 0.75, 1.0, 1.0, 1.0, 1.0]
+    alone = [r["correct"] for r in lens.lens_tree_leave_one_out(spark, tables).collect()]
+    assert got[5]["loo_accuracy"] == sum(alone) / 4
+    assert [d for d in range(6) if got[d]["best"]] == [max(range(6), key=lambda d: (got[d]["loo_accuracy"], -d))]

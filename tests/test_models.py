@@ -95,3 +95,13 @@ def test_mlp_does_not_depend_on_partitions(spark):
 def _logits(X, params, spec):
     stack = MLP._unflatten_stack(params[None], MLP._shapes(X.shape[1], spec.layers, 2))
     return MLP._forward(stack, X[None])[1][0]
+
+
+def test_cutoffs_by_hand(spark):
+    rows = [(0.8, 1, 3), (0.8, 0, 1), (0.5, 1, 1), (0.5, 0, 3), (0.0, 0, 2)]
+    table = M.cutoff_table(spark.createDataFrame(rows, "share double, label int, n long"), "n").orderBy("cutoff_rank").collect()
+    assert [tuple(r)[:6] for r in table] == [(1, 0.8, 4, 3, 0.75, 0.75), (2, 0.5, 8, 4, 0.5, 1.0), (3, 0.0, 10, 4, 0.4, 1.0)]
+    assert [r["best"] for r in table] == [True, False, False]
+    assert table[1]["f1"] == 8 / 12
+    none_good = M.cutoff_table(spark.createDataFrame([(0.3, 0, 2)], "share double, label int, n long"), "n").first()
+    assert (none_good["recall"], none_good["f1"], none_good["best"]) == (None, 0.0, True)

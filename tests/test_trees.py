@@ -127,9 +127,27 @@ def test_per_tree_leaf_sizes_match_brute_force(spark):
     cols = ["f0", "f1", "f2"]
     df = spark.createDataFrame(rows, "id long, f0 double, f1 double, f2 double, label int")
     leaves = [1, 2, 4]
-    grid = df.select("*", F.explode(F.array(*[F.lit(v) for v in leaves])).alias("leaf"))
-    prof = TR.profiles(grid, F.concat(F.lit("leaf="), F.col("leaf").cast("string")), cols, "label", "id", min_leaf="leaf")
+    prof = TR.shared_profiles(df, TR.tree_list([(f"leaf={leaf}", leaf) for leaf in leaves]), cols, "label", "id")
     nodes = TR.grow(prof, TR.TreeParams(max_depth=4), [0, 1, 2])
     for leaf in leaves:
         got = _as_dict(nodes.where(F.col("tree_id") == f"leaf={leaf}"))
         assert_tree_follows_rules(got, X, y, ids, 4, leaf)
+
+
+@pytest.mark.parametrize("setting,value", [("BROADCAST_ROWS", 1), ("RANGE_ROWS", 9)])
+def test_ways_for_large_tables_give_the_same_trees(spark, monkeypatch, setting, value):
+    """Joined node tables and running counts over value ranges change neither a tree nor a prediction."""
+    rng = np.random.default_rng(11)
+    df = spark.createDataFrame([(i, float(a), float(b), int(a + b > 1)) for i, (a, b) in enumerate(rng.normal(size=(90, 2)).round(1))], "id long, a double, b double, label int")
+    prof = TR.shared_profiles(df, TR.tree_list([("one", 1), ("four", 4)]), ["a", "b"], "label", "id")
+    params = TR.TreeParams(criterion="gini", candidates="midpoint", max_depth=4)
+    rows = df.select("id", F.array("a", "b").alias("x"), F.explode(F.array(F.lit("one"), F.lit("four"))).alias("tree_id"))
+
+    def outcome():
+        nodes = TR.grow(prof, params, [0, 1])
+        return sorted(map(str, nodes.collect())), sorted(map(str, TR.route(rows, nodes, trail=True).collect()))
+
+    usual = outcome()
+    assert len(usual[1]) == 180
+    monkeypatch.setattr(TR, setting, value)
+    assert outcome() == usual
