@@ -7,6 +7,7 @@ import pytest
 from foldwise.operators import clean as C
 from foldwise.operators import features as FS
 from foldwise.operators import metrics as M
+from foldwise.operators import quantiles
 from foldwise.operators.encode import bin_target
 from foldwise.operators.quantiles import exact_quantiles
 from foldwise.operators.split import fold_groups, hash_rank, kfold_blocks, nested_plan, outer_plan, stratified_split
@@ -29,6 +30,19 @@ def test_quantile_sketch_miss_falls_back_to_exact(spark):
     assert exact_quantiles(df, ["x"], [0.1, 0.25, 0.5, 0.9], accuracy=2)["x"] == pytest.approx(expect)
 
 
+def test_large_columns_rank_few_rows_for_a_quantile(spark, monkeypatch):
+    """Coarse sketches, repeated inside their brackets, leave few rows to rank and the quantiles exact."""
+    n, ranked = 40_000, []
+    df = spark.range(n).selectExpr("double(id * 7919 % 40000) AS even", "double(greatest(id, 15000)) AS repeated")
+    rank = quantiles._bracket_values
+    monkeypatch.setattr(quantiles, "BRACKET_ROWS", 500)
+    monkeypatch.setattr(quantiles, "_bracket_values", lambda df, columns, brackets: ranked.append(brackets) or rank(df, columns, brackets))
+    found = exact_quantiles(df, ["even", "repeated"], [0.25, 0.5])
+    assert found == {"even": [9999.75, 19999.5], "repeated": [15000.0, 19999.5]}
+    assert len(ranked) == 1
+    assert all(b["hi"] - b["lo"] < 500 for b in ranked[0] if b["feature"] == "even")
+
+
 def test_all_null_column_gives_none(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 2.0)], "a double, b double")
     assert exact_quantiles(df, ["a", "b"], [0.5]) == {"a": [None], "b": [1.5]}
