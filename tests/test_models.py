@@ -1,6 +1,7 @@
 """kNN, logistic regression and perceptrons against brute-force or baseline checks (made-up data)."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +106,11 @@ def test_cutoffs_by_hand(spark):
     assert table[1]["f1"] == 8 / 12
     none_good = M.cutoff_table(spark.createDataFrame([(0.3, 0, 2)], "share double, label int, n long"), "n").first()
     assert (none_good["recall"], none_good["f1"], none_good["best"]) == (None, 0.0, True)
+
+
+def test_newton_sums_serve_every_model_from_one_pass():
+    """A batch gives one row a model, summed over the groups of rows that train it."""
+    batch = pa.RecordBatch.from_pydict({"x": [2.0, 4.0, 6.0], "_y": [1.0, 0.0, 1.0], "_group": [0, 0, 1]})
+    (out,) = LR._newton_sums(["x"], {0: [0, 1], 1: [1]}, np.zeros((2, 2)))(iter([batch]))
+    # loss, gradient (intercept, x), upper Hessian; every probability is one half
+    assert out["sums"].to_pylist() == [pytest.approx([2 * np.log(2), 0, 1, 0.5, 1.5, 5]), pytest.approx([3 * np.log(2), -0.5, -2, 0.75, 3, 14])]
