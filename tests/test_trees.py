@@ -151,3 +151,13 @@ def test_ways_for_large_tables_give_the_same_trees(spark, monkeypatch, setting,
     assert len(usual[1]) == 180
     monkeypatch.setattr(TR, setting, value)
     assert outcome() == usual
+
+
+def test_value_ranges_take_a_sketch_as_fine_as_the_ranges(spark, monkeypatch):
+    """Few ranges need a coarse sketch only; fine ones are slow to merge on large tables."""
+    asked, sketch = [], TR.F.percentile_approx
+    monkeypatch.setattr(TR, "RANGE_ROWS", 250)
+    monkeypatch.setattr(TR.F, "percentile_approx", lambda x, shares, accuracy: asked.append(accuracy) or sketch(x, shares, accuracy))
+    (bounds,) = TR.value_ranges(spark.range(1000).selectExpr("array(double(id)) AS x"), 1000)
+    assert bounds == pytest.approx([250, 500, 750], abs=50)
+    assert asked == [40]
