@@ -35,6 +35,23 @@ def test_knn_exact_with_ties_and_outliers(spark):
         assert got[q.sample_id] == want
 
 
+def test_neighbour_search_leaves_one_row_a_query(spark, monkeypatch):
+    """Several tiles and folds; every query gives one row with its votes for all k, equal to a search over all pairs."""
+    monkeypatch.setattr(KNN, "TILE_ROWS", 100)
+    rng = np.random.default_rng(5)
+    X, y = np.round(rng.normal(size=(600, 4)), 1), rng.integers(0, 3, 600)
+    df, cols = _frame(spark, X, y, np.arange(600), np.arange(600) % 3)
+    folds = F.when(F.col("block") == 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    train, query = df.where("block < 2").withColumn("folds", folds), df.where("block = 2").withColumn("folds", F.array(F.lit(0), F.lit(1)))
+    got = KNN.votes(train, query, cols, [1, 9]).collect()
+    assert len(got) == 400
+    for r in got:
+        ids = np.flatnonzero(np.arange(600) % 3 < 2 - r["fold"])
+        near = ids[np.lexsort((ids, sum((X[ids, j] - X[r["qid"], j]) ** 2 for j in range(4))))]
+        assert r["votes"] == [np.bincount(y[near[:k]]).argmax() for k in (1, 9)]
+        assert r["truth"] == y[r["qid"]]
+
+
 def test_logistic_matches_numpy_newton(spark):
     rng = np.random.default_rng(1)
     X = rng.normal(size=(400, 2))
