@@ -99,6 +99,20 @@ def test_mlp_gradient_equals_finite_differences():
         assert np.allclose((value(flat + shift)[0] - value(flat - shift)[0]) / 2e-6, gradient[:, at], atol=1e-4)
 
 
+def test_mlp_reads_only_training_rows(monkeypatch):
+    """A model is not evaluated on rows of blocks that it does not train on."""
+    seen = []
+    whole = MLP._loss_and_gradient
+    monkeypatch.setattr(MLP, "_loss_and_gradient", lambda X, y, weight, stack: seen.append(len(weight) * len(y)) or whole(X, y, weight, stack))
+    batch = pa.RecordBatch.from_pydict({"x": np.arange(9.0), "_y": np.arange(9) % 2, "_block": np.arange(9) % 3})
+    shapes = tuple(MLP._shapes(1, (2,), 2))
+    points = {i: np.ones(MLP._n_params(shapes)) for i in (0, 1)}
+    blocks = {0: np.array([True, True, False]), 1: np.array([False, True, False])}
+    (out,) = MLP._gradients(["x"], [(shapes, [0, 1])], points, blocks, MLP.MLPConfig())(iter([batch]))
+    assert sum(seen) == 9
+    assert [len(s) for s in out["sums"].to_pylist()] == [1 + len(points[0])] * 2
+
+
 def test_mlp_does_not_depend_on_partitions(spark):
     rng = np.random.default_rng(4)
     X = rng.normal(size=(600, 3))
