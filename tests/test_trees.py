@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from foldwise.operators import search
 from foldwise.operators import tree as TR
 
 ENTROPY = TR.TreeParams(criterion="entropy", candidates="observed")
@@ -134,7 +135,7 @@ def test_per_tree_leaf_sizes_match_brute_force(spark):
         assert_tree_follows_rules(got, X, y, ids, 4, leaf)
 
 
-@pytest.mark.parametrize("setting,value", [("BROADCAST_ROWS", 1), ("RANGE_ROWS", 9)])
+@pytest.mark.parametrize("setting,value", [("BROADCAST_ROWS", 1), ("RANGE_ROWS", 9), ("TASK_VALUES", 60)])
 def test_ways_for_large_tables_give_the_same_trees(spark, monkeypatch, setting, value):
     """Joined node tables and running counts over value ranges change neither a tree nor a prediction."""
     rng = np.random.default_rng(11)
@@ -149,10 +150,42 @@ def test_ways_for_large_tables_give_the_same_trees(spark, monkeypatch, setting,
 
     usual = outcome()
     assert len(usual[1]) == 180
+    monkeypatch.setattr(TR, "TASK_VALUES", 0)
     monkeypatch.setattr(TR, setting, value)
     assert outcome() == usual
 
 
+def test_nodes_split_level_by_level_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(TR, "TASK_VALUES", 0)
+    test_matches_brute_force(spark, 1, None, 1)
+    test_per_tree_leaf_sizes_match_brute_force(spark)
+
+
+def test_deep_small_trees_take_no_more_jobs_than_flat_ones(spark, monkeypatch):
+    """Nodes with few rows are finished within tasks, not by jobs for every level below them."""
+    cuts, cut_lineage = [], TR.cut_lineage
+    monkeypatch.setattr(TR, "cut_lineage", lambda df: cuts.append(1) or cut_lineage(df))
+    x = np.arange(40.0).reshape(-1, 1)
+    used = []
+    for max_depth in (1, 9):
+        cuts.clear()
+        nodes = _grow(spark, x, np.arange(40) % 2, np.arange(40), TR.TreeParams(max_depth=max_depth))
+        used.append(len(cuts))
+    assert nodes.agg(F.max("depth")).first()[0] == 9
+    assert used[0] == used[1]
+
+
+def test_predictions_counted_by_leaf_equal_those_counted_by_row(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, float(a), float(b), int(a + b > 6), i % 3) for i, (a, b) in enumerate(rng.integers(0, 8, size=(150, 2)))]
+    df = spark.createDataFrame(rows, "sample_id long, a double, b double, label int, block int")
+    family = search.CartFamily([(1, 2), (1, 20), (5, 30)], [1, 2, 5])
+    asked = df, ["a", "b"], [search.FoldSpec(0, (0, 1), (2,)), search.FoldSpec(1, (0, 2), (1,))], family.configs()
+    counted = sorted(map(tuple, family.confusion(*asked).select("fold_id", "config_idx", "label", "prediction", "cnt").collect()))
+    by_row = family.predict(*asked).groupBy("fold_id", "config_idx", "label", "prediction").count()
+    assert counted == sorted(map(tuple, by_row.collect()))
+
+
 def test_value_ranges_take_a_sketch_as_fine_as_the_ranges(spark, monkeypatch):
     """Few ranges need a coarse sketch only; fine ones are slow to merge on large tables."""
     asked, sketch = [], TR.F.percentile_approx
