@@ -2,13 +2,17 @@
 
 import itertools
 import json
+import os
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from foldwise.operators import search
+from foldwise.operators import search, subtree
 from foldwise.operators import tree as TR
 
 ENTROPY = TR.TreeParams(criterion="entropy", candidates="observed")
@@ -194,3 +198,12 @@ def test_value_ranges_take_a_sketch_as_fine_as_the_ranges(spark, monkeypatch):
     (bounds,) = TR.value_ranges(spark.range(1000).selectExpr("array(double(id)) AS x"), 1000)
     assert bounds == pytest.approx([250, 500, 750], abs=50)
     assert asked == [40]
+
+
+def test_task_code_runs_without_the_package(tmp_path):
+    """Workers may not have the package installed."""
+    code = "import pickle, sys; best, cells = pickle.load(sys.stdin.buffer); print(best.__name__, cells.__name__)"
+    shipped = cloudpickle.dumps((subtree.grow_below, TR._cells))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], input=shipped, capture_output=True, cwd=tmp_path, env=env)
+    assert done.stdout.split() == [b"grow_below", b"_cells"], done.stderr.decode()
