@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from foldwise.operators import clean as C
 from foldwise.operators import features as FS
@@ -113,6 +114,12 @@ def test_rank_with_many_buckets_matches_single_bucket(spark):
     assert one == many and sorted(one.values()) == list(range(300))
 
 
+def test_ranked_rows_stay_divided(spark):
+    """A table of blocks feeds long steps, so its rows must not meet in a task or two."""
+    blocked = kfold_blocks(spark.range(200_000), "id", 6)
+    assert blocked.select(F.spark_partition_id()).distinct().count() >= 4
+
+
 def test_fold_plans():
     assert [t for _tr, t in outer_plan(6, 1 / 3)] == [[4, 5], [2, 3], [0, 1]]
     assert [t for _tr, t in fold_groups([0, 1, 2, 3], 1 / 4)] == [[3], [2], [1], [0]]

@@ -52,6 +52,16 @@ def test_neighbour_search_leaves_one_row_a_query(spark, monkeypatch):
         assert r["truth"] == y[r["qid"]]
 
 
+def test_few_tiles_are_spread_over_all_cores(spark, monkeypatch):
+    monkeypatch.setattr(KNN, "TILE_ROWS", 20)
+    sides = []
+    search = KNN._search
+    monkeypatch.setattr(KNN, "_search", lambda *a: sides.append(search(*a)) or sides[-1])
+    df, cols = _frame(spark, np.arange(400.0)[:, None], np.arange(400) % 2, np.arange(400))
+    assert KNN.votes(df, df, cols, [1]).count() == 400
+    assert sides[0].rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_logistic_matches_numpy_newton(spark):
     rng = np.random.default_rng(1)
     X = rng.normal(size=(400, 2))
