@@ -95,6 +95,17 @@ def test_mlp_beats_majority(spark):
     assert acc > 0.8
 
 
+def test_mlp_predictions_carry_columns(spark):
+    """Labels come with the predictions, so that scoring needs no join."""
+    df, cols = _frame(spark, np.array([[-1.0], [2.0], [3.0]]), [0, 1, 0], [7, 8, 9], [0, 1, 1])
+    specs = [MLP.MLPSpec(0, (1,), 0.01, (0,)), MLP.MLPSpec(1, (1,), 0.01, (0,))]
+    params = {i: np.array([1.0, 0.0, -1.0, 1.0, 1.5, 0.0]) for i in (0, 1)}  # says 1 where x is above 0.75
+    got = MLP.predict(df, cols, specs, params, [0, 1], {0: (0, 1), 1: (1,)}, carried=["label"])
+    assert sorted(map(tuple, got.select("model_id", "sample_id", "label", "prediction").collect())) == [
+        (0, 7, 0, 0), (0, 8, 1, 1), (0, 9, 0, 1), (1, 8, 1, 1), (1, 9, 0, 1),
+    ]
+
+
 def test_mlp_gradient_equals_finite_differences():
     rng = np.random.default_rng(3)
     X, y = rng.normal(size=(40, 3)), rng.integers(0, 3, 40)
