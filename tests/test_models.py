@@ -9,6 +9,7 @@ from foldwise.operators import knn as KNN
 from foldwise.operators import logistic as LR
 from foldwise.operators import metrics as M
 from foldwise.operators import mlp as MLP
+from foldwise.plans import wine_models
 
 
 def _frame(spark, X, y, ids, block=None):
@@ -166,3 +167,12 @@ def test_newton_sums_serve_every_model_from_one_pass():
     (out,) = LR._newton_sums(["x"], {0: [0, 1], 1: [1]}, np.zeros((2, 2)))(iter([batch]))
     # loss, gradient (intercept, x), upper Hessian; every probability is one half
     assert out["sums"].to_pylist() == [pytest.approx([2 * np.log(2), 0, 1, 0.5, 1.5, 5]), pytest.approx([3 * np.log(2), -0.5, -2, 0.75, 3, 14])]
+
+
+def test_families_share_one_prepared_table(monkeypatch):
+    prepared = []
+    monkeypatch.setattr(wine_models, "blocked_wine", lambda *a: prepared.append(a) or ("table", ["x"]))
+    monkeypatch.setattr(wine_models.S, "nested", lambda family, blocked, features: [{"chosen": True, "config": (family.name, blocked)}])
+    chosen = wine_models.chosen_configs(None, "tables")
+    assert {name: config for name, (_, config) in chosen.items()} == {name: (name, "table") for name in ("knn", "logistic", "cart", "mlp")}
+    assert len(prepared) == 1
